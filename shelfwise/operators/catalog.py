@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.items import (
     REPORT_PRICE_TYPES, ean13_summary, first_characteristic, sale_price, zero_if_null)
 from shelfwise.functions.links import link_id
+from shelfwise.operators.snapshots import first_per_key
 
 REPORT_COLUMNS = (
     "path", "name", "category", "code", "seq_no", "in_placement_plan",
@@ -60,14 +61,18 @@ def manual_columns() -> list[Column]:
             F.lit("-").alias("photo_on_server")]
 
 
-def inherit_variant_paths(snapshot: DataFrame) -> DataFrame:
+def variant_parents(run_rows: DataFrame) -> DataFrame:
+    """The run's products with ``variantsCount > 0``, one per id (smallest pos)."""
+    return first_per_key(run_rows.where(F.col("variantsCount") > 0), ["id"])
+
+
+def inherit_variant_paths(snapshot: DataFrame, parents: DataFrame) -> DataFrame:
     """Add ``path``: a variant's parent path from the same scan, else its own.
 
-    Parents are the snapshot's rows with ``variantsCount > 0``; a variant whose
-    parent is not among them gets ``''``.
+    ``parents`` are the run's variant-bearing products; a variant whose parent
+    is not among them gets ``''``.
     """
-    parents = (snapshot.where(F.col("variantsCount") > 0)
-               .select(F.col("id").alias("_parent_id"), F.col("pathName").alias("_parent_path")))
+    parents = parents.select(F.col("id").alias("_parent_id"), F.col("pathName").alias("_parent_path"))
     variants = (snapshot.where(is_variant())
                 .join(parents, link_id(F.col("product.meta.href")) == F.col("_parent_id"), "left")
                 .withColumn("path", F.coalesce(F.col("_parent_path"), F.lit("")))
@@ -92,19 +97,20 @@ def report_fields(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         "pos")
 
 
-def catalog_report(snapshot: DataFrame) -> DataFrame:
-    """Catalog report of one run's snapshot (one row per id).
+def catalog_report(run_rows: DataFrame) -> DataFrame:
+    """Catalog report of one run's assortment rows.
 
-    Rows: products with ``variantsCount > 0`` and variants.  Columns: the
-    report layout plus ``pos``.
+    Rows: products with ``variantsCount > 0`` and variants, then one per id
+    (smallest pos).  Columns: the report layout plus ``pos``.
     """
-    rows = snapshot.where((F.col("variantsCount") > 0) | is_variant())
-    return report_fields(inherit_variant_paths(rows))
+    rows = first_per_key(run_rows.where((F.col("variantsCount") > 0) | is_variant()), ["id"])
+    return report_fields(inherit_variant_paths(rows, rows.where(F.col("variantsCount") > 0)))
 
 
-def full_catalog_report(snapshot: DataFrame) -> DataFrame:
+def full_catalog_report(run_rows: DataFrame) -> DataFrame:
     """Catalog report over every item type, with ``kind`` = ``meta.type``."""
-    rows = inherit_variant_paths(snapshot).withColumn("kind", F.col("meta.type"))
+    snapshot = first_per_key(run_rows, ["id"])
+    rows = inherit_variant_paths(snapshot, variant_parents(run_rows)).withColumn("kind", F.col("meta.type"))
     return report_fields(rows, extra=("kind",)).select(
         "path", "name", "category", "code", "stock_days", "stock", "id", "ean13",
         "price_retail", "price_marketplace", "price_small_wholesale",

@@ -17,9 +17,45 @@ from shelfwise.functions.links import clean_link_id, link_id
 from shelfwise.operators.runs import rows_of_run, rows_of_runs
 
 
+def copy_preference(df: DataFrame) -> list:
+    """Order among copies read at the same position.
+
+    A page slice landed twice can hold copies that differ (a field lost in one
+    of them).  The copy with the latest ``updated`` wins, then the most
+    complete one (fewest null fields), then the latest ``fetched_at``, then
+    fixed value, text and list-length tie-breaks so the choice is
+    deterministic.
+    """
+    cols = df.columns
+    nulls = sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
+    order = []
+    if "updated" in cols:
+        order.append(F.col("updated").desc_nulls_last())
+    order.append(nulls.asc())
+    if "fetched_at" in cols:
+        order.append(F.col("fetched_at").desc_nulls_last())
+    for c in TIE_BREAK_VALUES:
+        if c in cols:
+            order.append(F.col(c).desc_nulls_last())
+    for c in TIE_BREAK_TEXT:
+        if c in cols:
+            order.append(F.col(c).asc_nulls_last())
+    for c in TIE_BREAK_LISTS:
+        if c in cols:
+            order.append(F.coalesce(F.size(c), F.lit(-1)).desc())
+    return order
+
+
+# Last tie-breaks among same-position copies: values (largest first), text
+# (smallest first) and list lengths (longest first).
+TIE_BREAK_VALUES = ("stock", "stockDays")
+TIE_BREAK_TEXT = ("code", "name", "article", "pathName")
+TIE_BREAK_LISTS = ("characteristics", "barcodes", "salePrices")
+
+
 def first_per_key(df: DataFrame, keys: list[str] | tuple[str, ...], order: str = "pos") -> DataFrame:
-    """Keep the row with the smallest ``order`` per key."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
+    """Keep the row with the smallest ``order`` per key (ties: :func:`copy_preference`)."""
+    w = Window.partitionBy(*keys).orderBy(F.col(order).asc(), *copy_preference(df))
     return (df.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn"))
 
@@ -68,7 +104,7 @@ def ingest_snapshot(assortment: DataFrame, scan_runs: DataFrame,
     usable = rows.where(F.col("reason").isNull()).drop("reason")
     quarantine = rows.where(F.col("reason").isNotNull())
     w_all = Window.partitionBy("run_id", "id")
-    w = w_all.orderBy(F.col("pos").asc())
+    w = w_all.orderBy(F.col("pos").asc(), *copy_preference(usable))
     snap = (usable
             .withColumn("read_count", F.count(F.lit(1)).over(w_all).cast("int"))
             .withColumn("_rn", F.row_number().over(w))

@@ -9,7 +9,6 @@ from shelfwise.functions.styles import change_fill
 from shelfwise.operators import runs as R
 from shelfwise.operators.catalog import REPORT_COLUMNS, catalog_report, full_catalog_report
 from shelfwise.operators.diff import label_changes
-from shelfwise.operators.snapshots import run_snapshot
 from shelfwise.plans import sql_parts as S
 from shelfwise.sources.tables import Tables
 
@@ -20,7 +19,7 @@ def run_catalog_report(spark: SparkSession, root: str, run_id: int | None = None
     """Catalog report of one run (default: the latest completed run), with ``pos``."""
     t = Tables(spark, root)
     run = R.latest_completed_run(t.scan_runs) if run_id is None else run_id
-    return catalog_report(run_snapshot(t.assortment, run))
+    return catalog_report(R.rows_of_run(t.assortment, run))
 
 
 LATEST_CATALOG_REPORT_SQL = S.catalog_report(S.LATEST_RUN)
@@ -30,12 +29,12 @@ def run_full_catalog_report(spark: SparkSession, root: str, run_id: int | None =
     """Catalog report over every item type of one run, with ``kind``."""
     t = Tables(spark, root)
     run = R.latest_completed_run(t.scan_runs) if run_id is None else run_id
-    return full_catalog_report(run_snapshot(t.assortment, run))
+    return full_catalog_report(R.rows_of_run(t.assortment, run))
 
 
 LATEST_FULL_CATALOG_REPORT_SQL = f"""
 WITH s AS ({S.snapshot(S.LATEST_RUN)}),
-p AS (SELECT id AS pid, pathName AS ppath FROM s WHERE variantsCount > 0)
+p AS (SELECT id AS pid, pathName AS ppath FROM ({S.snapshot(S.LATEST_RUN, "variantsCount > 0")}))
 SELECT
   CASE WHEN s.meta.type = 'variant' THEN coalesce(p.ppath, '') ELSE coalesce(s.pathName, '') END AS path,
   s.name, coalesce(s.characteristics[1].value, 'base') AS category, s.code,
@@ -58,9 +57,9 @@ def change_report(spark: SparkSession, root: str, run_id: int | None = None,
     prev = previous_run_id
     if prev is None and use_previous and run is not None:
         prev = R.previous_completed_run(t.scan_runs, run)
-    current = catalog_report(run_snapshot(t.assortment, run)).drop("pos")
+    current = catalog_report(R.rows_of_run(t.assortment, run)).drop("pos")
     previous = None if prev is None else \
-        catalog_report(run_snapshot(t.assortment, prev)).select("code", "stock")
+        catalog_report(R.rows_of_run(t.assortment, prev)).select("code", "stock")
     return label_changes(current, previous).select(*CHANGE_REPORT_COLUMNS)
 
 

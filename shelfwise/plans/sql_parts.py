@@ -22,18 +22,50 @@ def clean_link_id(href: str) -> str:
     return f"regexp_extract(split_part({href}, '?', 1), '[^/]*$')"
 
 
-def snapshot(run_expr: str) -> str:
-    """One row per id of the run given by ``run_expr`` (smallest pos)."""
+ASSORTMENT_COLUMNS = (
+    "run_id", "pos", "meta", "id", "name", "code", "article", "externalCode", "pathName",
+    "productFolder", "variantsCount", "product", "characteristics", "salePrices", "barcodes",
+    "stock", "reserve", "inTransit", "quantity", "stockDays", "archived", "updated", "fetched_at",
+)
+
+STOCK_ROW_COLUMNS = (
+    "run_id", "pos", "meta", "name", "code", "stock", "reserve", "inTransit", "quantity",
+    "price", "salePrice", "stockDays", "folder", "fetched_at",
+)
+
+
+def null_count(cols: tuple[str, ...], alias: str = "a") -> str:
+    return "(" + " + ".join(f"CAST({alias}.{c} IS NULL AS INTEGER)" for c in cols) + ")"
+
+
+# Order among copies of one item read at the same position: latest updated,
+# then fewest null fields, then latest fetched_at.
+COPY_ORDER = (f"pos, a.updated DESC NULLS LAST, {null_count(ASSORTMENT_COLUMNS)}, "
+              "a.fetched_at DESC NULLS LAST, a.stock DESC NULLS LAST, a.stockDays DESC NULLS LAST, "
+              "a.code ASC NULLS LAST, a.name ASC NULLS LAST, a.article ASC NULLS LAST, "
+              "a.pathName ASC NULLS LAST, coalesce(len(a.characteristics), -1) DESC, "
+              "coalesce(len(a.barcodes), -1) DESC, coalesce(len(a.salePrices), -1) DESC")
+STOCK_COPY_ORDER = (f"{null_count(STOCK_ROW_COLUMNS)}, a.fetched_at DESC NULLS LAST, "
+                    "a.stock DESC NULLS LAST, a.stockDays DESC NULLS LAST, "
+                    "a.code ASC NULLS LAST, a.name ASC NULLS LAST")
+
+
+def snapshot(run_expr: str, where: str | None = None) -> str:
+    """One row per id of the run given by ``run_expr`` (smallest pos).
+
+    ``where`` filters the run's rows before one row per id is taken.
+    """
+    cond = f" AND ({where})" if where else ""
     return (
         "SELECT * EXCLUDE (rn_) FROM (SELECT a.*, row_number() OVER "
-        "(PARTITION BY id ORDER BY pos) AS rn_ FROM assortment a "
-        f"WHERE run_id = {run_expr}) WHERE rn_ = 1"
+        f"(PARTITION BY id ORDER BY {COPY_ORDER}) AS rn_ FROM assortment a "
+        f"WHERE run_id = {run_expr}{cond}) WHERE rn_ = 1"
     )
 
 
 COMPLETED_SNAPSHOTS = (
     "SELECT * EXCLUDE (rn_) FROM (SELECT a.*, row_number() OVER "
-    "(PARTITION BY run_id, id ORDER BY pos) AS rn_ FROM assortment a "
+    f"(PARTITION BY run_id, id ORDER BY {COPY_ORDER}) AS rn_ FROM assortment a "
     "WHERE run_id IN (SELECT run_id FROM scan_runs WHERE status = 'completed')) "
     "WHERE rn_ = 1"
 )
@@ -78,10 +110,11 @@ def catalog_report(run_expr: str) -> str:
       {ean13('s.barcodes')} AS ean13,
       {report_prices('s.salePrices')},
       s.pos
-    FROM ({snapshot(run_expr)}) s
-    LEFT JOIN (SELECT id AS pid, pathName AS ppath FROM ({snapshot(run_expr)}) WHERE variantsCount > 0) p
+    FROM ({snapshot(run_expr, "a.variantsCount > 0 OR a.meta.type = 'variant'")}) s
+    LEFT JOIN (SELECT id AS pid, pathName AS ppath
+               FROM ({snapshot(run_expr, "a.variantsCount > 0 OR a.meta.type = 'variant'")})
+               WHERE variantsCount > 0) p
       ON s.meta.type = 'variant' AND {link_id('s.product.meta.href')} = p.pid
-    WHERE s.variantsCount > 0 OR s.meta.type = 'variant'
     """
 
 
