@@ -1,0 +1,42 @@
+"""Connected components of items linked through shared values.
+
+Items and values form a bipartite graph.  Labels (the smallest item id of a
+component) propagate item -> value -> item with two grouped minimums per
+round; both are ordinary aggregations that combine map-side, so a value
+shared by very many items (a placeholder barcode) never lands whole in one
+task.  Each round is checkpointed to keep lineage short, and the loop stops
+when no label changes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfwise.session import checkpoint_root
+
+MAX_ROUNDS = 10_000
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(id, group_id, group_size) for ``edges`` (``id``, ``value``).
+
+    ``group_id`` is the smallest id of the component.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("id", "value").distinct().checkpoint()
+    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
+    for _ in range(MAX_ROUNDS):
+        value_labels = (edges.join(labels, "id").groupBy("value")
+                        .agg(F.min("label").alias("vlabel")))
+        new = (edges.join(value_labels, "value").groupBy("id")
+               .agg(F.min("vlabel").alias("label"))
+               .join(labels.withColumnRenamed("label", "old"), "id")
+               .select("id", F.least("label", "old").alias("label"), "old")
+               .checkpoint())
+        changed = not new.where(F.col("label") != F.col("old")).isEmpty()
+        labels = new.select("id", "label")
+        if not changed:
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
