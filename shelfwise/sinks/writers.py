@@ -19,14 +19,13 @@ RUN_LABEL_PATTERNS = {"export": "Export_%Y%m%d_%H%M%S", "dashed": "%Y-%m-%d_%H-%
 
 STATE_SCHEMA = "code STRING, stock DOUBLE"
 
-# CSV options that keep text exactly: no trimming, empty text stays '' and a
-# null stays null.
+# CSV options that keep text exactly: no trimming, empty text is written
+# quoted and read back as '', and a null is written as NUL and read as null.
 CSV_TEXT_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\u0000",
-    "emptyValue": "",
     "encoding": "UTF-8",
 }
 
