@@ -32,7 +32,7 @@ def similar_name_pairs(items: DataFrame, threshold_tenths: int = 9) -> DataFrame
     names = (items.select("norm_name").distinct()
              .withColumn("grams", trigram_set(F.col("norm_name")))
              .withColumn("n", F.size("grams"))
-             .where(F.col("n") > 0).cache())
+             .where(F.col("n") > 0))
     exploded = names.select("norm_name", "n", F.explode("grams").alias("gram"))
     freq = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     w = Window.partitionBy("norm_name").orderBy("freq", "gram")

@@ -21,36 +21,24 @@ def copy_preference(df: DataFrame) -> list:
     """Order among copies read at the same position.
 
     A page slice landed twice can hold copies that differ (a field lost in one
-    of them).  The copy with the latest ``updated`` wins, then the most
-    complete one (fewest null fields), then the latest ``fetched_at``, then
-    fixed value, text and list-length tie-breaks so the choice is
-    deterministic.
+    of them).  The copy with the latest ``updated`` wins, then the latest
+    ``fetched_at``, then the larger ``stock`` and ``stockDays`` and the
+    smaller ``code``, ``name``, ``article`` and ``pathName`` (nulls last).
+    Only these scalar columns take part, so deduplication never forces a scan
+    to read the nested columns a query does not use.
     """
-    cols = df.columns
-    nulls = sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
-    order = []
-    if "updated" in cols:
-        order.append(F.col("updated").desc_nulls_last())
-    order.append(nulls.asc())
-    if "fetched_at" in cols:
-        order.append(F.col("fetched_at").desc_nulls_last())
-    for c in TIE_BREAK_VALUES:
-        if c in cols:
-            order.append(F.col(c).desc_nulls_last())
-    for c in TIE_BREAK_TEXT:
-        if c in cols:
-            order.append(F.col(c).asc_nulls_last())
-    for c in TIE_BREAK_LISTS:
-        if c in cols:
-            order.append(F.coalesce(F.size(c), F.lit(-1)).desc())
+    cols = set(df.columns)
+    order = [F.col(c).desc_nulls_last() for c in TIE_BREAK_LATEST if c in cols]
+    order += [F.col(c).desc_nulls_last() for c in TIE_BREAK_VALUES if c in cols]
+    order += [F.col(c).asc_nulls_last() for c in TIE_BREAK_TEXT if c in cols]
     return order
 
 
-# Last tie-breaks among same-position copies: values (largest first), text
-# (smallest first) and list lengths (longest first).
+# Tie-breaks among same-position copies: latest first, then values (largest
+# first), then text (smallest first).
+TIE_BREAK_LATEST = ("updated", "fetched_at")
 TIE_BREAK_VALUES = ("stock", "stockDays")
 TIE_BREAK_TEXT = ("code", "name", "article", "pathName")
-TIE_BREAK_LISTS = ("characteristics", "barcodes", "salePrices")
 
 
 def first_per_key(df: DataFrame, keys: list[str] | tuple[str, ...], order: str = "pos") -> DataFrame:

@@ -22,31 +22,13 @@ def clean_link_id(href: str) -> str:
     return f"regexp_extract(split_part({href}, '?', 1), '[^/]*$')"
 
 
-ASSORTMENT_COLUMNS = (
-    "run_id", "pos", "meta", "id", "name", "code", "article", "externalCode", "pathName",
-    "productFolder", "variantsCount", "product", "characteristics", "salePrices", "barcodes",
-    "stock", "reserve", "inTransit", "quantity", "stockDays", "archived", "updated", "fetched_at",
-)
-
-STOCK_ROW_COLUMNS = (
-    "run_id", "pos", "meta", "name", "code", "stock", "reserve", "inTransit", "quantity",
-    "price", "salePrice", "stockDays", "folder", "fetched_at",
-)
-
-
-def null_count(cols: tuple[str, ...], alias: str = "a") -> str:
-    return "(" + " + ".join(f"CAST({alias}.{c} IS NULL AS INTEGER)" for c in cols) + ")"
-
-
-# Order among copies of one item read at the same position: latest updated,
-# then fewest null fields, then latest fetched_at.
-COPY_ORDER = (f"pos, a.updated DESC NULLS LAST, {null_count(ASSORTMENT_COLUMNS)}, "
-              "a.fetched_at DESC NULLS LAST, a.stock DESC NULLS LAST, a.stockDays DESC NULLS LAST, "
-              "a.code ASC NULLS LAST, a.name ASC NULLS LAST, a.article ASC NULLS LAST, "
-              "a.pathName ASC NULLS LAST, coalesce(len(a.characteristics), -1) DESC, "
-              "coalesce(len(a.barcodes), -1) DESC, coalesce(len(a.salePrices), -1) DESC")
-STOCK_COPY_ORDER = (f"{null_count(STOCK_ROW_COLUMNS)}, a.fetched_at DESC NULLS LAST, "
-                    "a.stock DESC NULLS LAST, a.stockDays DESC NULLS LAST, "
+# Order among copies of one item read at the same position: latest updated
+# and fetched_at, then larger stock and stockDays, then smaller code, name,
+# article and pathName, nulls last.
+COPY_ORDER = ("pos, a.updated DESC NULLS LAST, a.fetched_at DESC NULLS LAST, a.stock DESC NULLS LAST, "
+              "a.stockDays DESC NULLS LAST, a.code ASC NULLS LAST, a.name ASC NULLS LAST, "
+              "a.article ASC NULLS LAST, a.pathName ASC NULLS LAST")
+STOCK_COPY_ORDER = ("a.fetched_at DESC NULLS LAST, a.stock DESC NULLS LAST, a.stockDays DESC NULLS LAST, "
                     "a.code ASC NULLS LAST, a.name ASC NULLS LAST")
 
 
