@@ -6,7 +6,9 @@ with Jaccard similarity >= t must share a gram among the first
 ``n - ceil(t * n) + 1`` grams of each.  Only those prefix grams are joined,
 sizes must satisfy ``min >= t * max``, and every candidate is verified
 exactly.  Names are deduplicated before pairing; items sharing one
-normalised name are expanded into pairs only at the end.
+normalised name are expanded into pairs only at the end.  The items and the
+distinct names with their gram sets feed several branches, so both are
+written once as tables.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.sinks.writers import materialize
+
 
 def trigram_set(text: Column) -> Column:
     """Distinct character 3-grams of ``text`` (empty when shorter than 3)."""
@@ -29,10 +33,11 @@ def similar_name_pairs(items: DataFrame, threshold_tenths: int = 9) -> DataFrame
     ``items`` has ``id`` and ``norm_name``.  Names with fewer than three
     characters have no grams and pair with nothing.
     """
-    names = (items.select("norm_name").distinct()
-             .withColumn("grams", trigram_set(F.col("norm_name")))
-             .withColumn("n", F.size("grams"))
-             .where(F.col("n") > 0))
+    items = materialize(items, "names")
+    names = materialize(items.select("norm_name").distinct()
+                        .withColumn("grams", trigram_set(F.col("norm_name")))
+                        .withColumn("n", F.size("grams"))
+                        .where(F.col("n") > 0), "name-grams")
     exploded = names.select("norm_name", "n", F.explode("grams").alias("gram"))
     freq = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
     w = Window.partitionBy("norm_name").orderBy("freq", "gram")

@@ -10,6 +10,7 @@ from shelfwise.operators import runs as R
 from shelfwise.operators.catalog import REPORT_COLUMNS, catalog_report, full_catalog_report
 from shelfwise.operators.diff import label_changes
 from shelfwise.plans import sql_parts as S
+from shelfwise.sinks.writers import materialize
 from shelfwise.sources.tables import Tables
 
 CHANGE_REPORT_COLUMNS = REPORT_COLUMNS + ("change",)
@@ -50,16 +51,17 @@ def change_report(spark: SparkSession, root: str, run_id: int | None = None,
     """Catalog report of a run labelled against an earlier run's report.
 
     Defaults: the latest completed run against the completed run before it.
-    Without an earlier run every label is ``''``.
+    Without an earlier run every label is ``''``.  Both reports are
+    materialized once, since labelling reads each of them several times.
     """
     t = Tables(spark, root)
     run = R.latest_completed_run(t.scan_runs) if run_id is None else run_id
     prev = previous_run_id
     if prev is None and use_previous and run is not None:
         prev = R.previous_completed_run(t.scan_runs, run)
-    current = catalog_report(R.rows_of_run(t.assortment, run)).drop("pos")
-    previous = None if prev is None else \
-        catalog_report(R.rows_of_run(t.assortment, prev)).select("code", "stock")
+    current = materialize(catalog_report(R.rows_of_run(t.assortment, run)).drop("pos"), "report")
+    previous = None if prev is None else materialize(
+        catalog_report(R.rows_of_run(t.assortment, prev)).select("code", "stock"), "report-state")
     return label_changes(current, previous).select(*CHANGE_REPORT_COLUMNS)
 
 

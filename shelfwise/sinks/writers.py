@@ -108,3 +108,17 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     from shelfwise.session import list_dirs
     versions = [int(d.split("=", 1)[1]) for d in list_dirs(spark, root) if d.startswith("version=")]
     return max(versions) if versions else None
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    Used where one large intermediate feeds several branches of a plan: the
+    branches then scan a columnar table (with pruning and real sizes for
+    adaptive planning) instead of each recomputing the intermediate, and the
+    lineage is cut, so a lost executor does not send work back to the start.
+    """
+    from shelfwise.session import new_work_dir
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
