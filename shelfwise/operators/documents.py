@@ -31,6 +31,16 @@ def field(v: Column, path: str, type_name: str) -> Column:
     return F.try_variant_get(v, f"$.{path}", type_name)
 
 
+def parse_moment(text: Column) -> Column:
+    """Service time text as TIMESTAMP_NTZ, null when it does not parse.
+
+    Parsed straight to a zone-less timestamp (the wall clock is kept in any
+    session time zone); the guard keeps ANSI mode from failing on bad text.
+    """
+    fmt = F.lit(MOMENT_FORMAT)
+    return F.when(F.try_to_timestamp(text, fmt).isNotNull(), F.to_timestamp_ntz(text, fmt))
+
+
 def valid_documents(entity_rows: DataFrame) -> DataFrame:
     """One row per (entity_type, pos) whose body is a JSON object, with ``doc``."""
     return (entity_rows.dropDuplicates(["entity_type", "pos"])
@@ -52,7 +62,7 @@ def document_fields(docs: DataFrame) -> DataFrame:
         "entity_type", "pos", "run_id",
         field(v, "id", "string").alias("entity_id"),
         field(v, "name", "string").alias("name"),
-        F.try_to_timestamp(moment, F.lit(MOMENT_FORMAT)).cast("timestamp_ntz").alias("moment"),
+        parse_moment(moment).alias("moment"),
         (field(v, "sum", "double") / 100.0).alias("total"),
         field(v, "applicable", "boolean").alias("applicable"),
         link_id(field(v, "agent.meta.href", "string")).alias("agent_id"),

@@ -74,8 +74,11 @@ def read_envelopes(spark: SparkSession, path: str, row_schema: str = ASSORTMENT_
 
 
 def with_service_times(df: DataFrame, columns: tuple[str, ...] = ("updated",)) -> DataFrame:
-    """Parse the service's timestamp text columns into TIMESTAMP_NTZ."""
+    """Parse the service's timestamp text columns into TIMESTAMP_NTZ (null if unparsable)."""
+    fmt = F.lit(SERVICE_TIME_FORMAT)
     for c in columns:
         if c in df.columns:
-            df = df.withColumn(c, F.to_timestamp_ntz(F.col(c), F.lit(SERVICE_TIME_FORMAT)))
+            text = F.col(c)
+            df = df.withColumn(c, F.when(F.try_to_timestamp(text, fmt).isNotNull(),
+                                         F.to_timestamp_ntz(text, fmt)))
     return df
