@@ -83,14 +83,14 @@ def publish_stock_report(spark: SparkSession, tables: str, out: str, run_id: int
     t = Tables(spark, tables)
     run, _ = _run_and_time(t, run_id)
     report = report_for_run(t, run).drop("run_id")
-    written = append_run(report, f"{out}/history", run)
+    append_run(report, f"{out}/history", run)
     rows = ST.one_per_position(R.rows_of_run(t.stock_rows, run))
     ids = R.rows_of_run(t.assortment, run).select("run_id", "id").distinct()
     dropped = ST.triage(rows, ids).groupBy("reason").count()
     counts = {r.reason: r["count"] for r in dropped.collect()}
     spark.createDataFrame(sorted(counts.items()), "reason string, rows bigint") \
         .write.mode("overwrite").parquet(f"{out}/dropped/run_id={run}")
-    return {"run_id": run, "published": written, "dropped": counts}
+    return {"run_id": run, "dropped": counts}
 
 
 def publish_in_stock_report(spark: SparkSession, tables: str, out: str, run_id: int | None = None) -> dict:
@@ -103,10 +103,13 @@ def publish_in_stock_report(spark: SparkSession, tables: str, out: str, run_id:
     prev = R.previous_completed_run(t.scan_runs, run)
     previous = None if prev is None else in_stock_rows(t, prev)
     rows = diff_appended(current, previous).select(*IN_STOCK_COLUMNS, "change", "stock_current", "stock_previous")
-    written = append_run(rows, f"{out}/history", run)
+    if current.isEmpty():
+        current.unpersist()
+        return {"run_id": run, "published": False}
+    append_run(rows, f"{out}/history", run)
     write_state(current.select("code", "stock"), f"{out}/state", run)
     current.unpersist()
-    return {"run_id": run, "published": written}
+    return {"run_id": run, "published": True}
 
 
 def export_catalog_report(spark: SparkSession, tables: str, out: str, run_id: int | None = None,

@@ -57,18 +57,16 @@ def export_report(df: DataFrame, out_root: str, name: str, run_ts: dt.datetime,
     return path
 
 
-def append_run(df: DataFrame, history: str, run_id: int) -> bool:
+def append_run(df: DataFrame, history: str, run_id: int) -> None:
     """Publish one run's rows into a history partitioned by ``run_id``.
 
-    A rerun replaces only that run's partition.  Nothing is written for an
-    empty result.  Returns whether anything was written.
+    A rerun replaces only that run's partition.  An empty result creates no
+    partition (dynamic partition overwrite only touches partitions present in
+    the data), so no separate emptiness check has to run the plan twice.
     """
     rows = df.withColumn("run_id", F.lit(run_id).cast("bigint"))
-    if rows.isEmpty():
-        return False
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(history))
-    return True
 
 
 def append_runs(df: DataFrame, history: str) -> None:

@@ -25,6 +25,19 @@ ASSORTMENT_ROW_SCHEMA = (
     "quantity DOUBLE, stockDays DOUBLE, archived BOOLEAN, updated STRING"
 )
 
+# Row schema of stock report pages: one row per stocked item with its folder.
+STOCK_ROW_SCHEMA = (
+    "meta STRUCT<href: STRING, type: STRING>, name STRING, code STRING, stock DOUBLE, reserve DOUBLE, "
+    "inTransit DOUBLE, quantity DOUBLE, price DOUBLE, salePrice DOUBLE, stockDays DOUBLE, "
+    "folder STRUCT<name: STRING, pathName: STRING>"
+)
+
+# Row schema of product folder pages.
+FOLDER_ROW_SCHEMA = (
+    f"id STRING, meta STRUCT<href: STRING, type: STRING>, name STRING, pathName STRING, "
+    f"productFolder {LINK}, archived BOOLEAN, updated STRING"
+)
+
 PAGE_META = ("STRUCT<href: STRING, type: STRING, size: BIGINT, limit: INT, offset: BIGINT, "
              "nextHref: STRING>")
 

@@ -195,6 +195,19 @@ def scan_collection(spark: SparkSession, url: str, row_schema: str = ASSORTMENT_
         "page_offset", "page_index", "pos", "r.*")
 
 
+def scan_entities(spark: SparkSession, url: str, entity_type: str, page_size: int = 1000,
+                  **options: str) -> DataFrame:
+    """Read any entity collection without a schema: one JSON document per row.
+
+    Columns ``entity_type``, ``pos`` and ``body`` match the landed raw entity
+    rows, so the document operators apply unchanged.
+    """
+    register(spark)
+    raw = (spark.read.format(SOURCE_NAME).option("url", url).option("page_size", str(page_size))
+           .options(**{k: str(v) for k, v in options.items()}).load())
+    return raw.select(F.lit(entity_type).alias("entity_type"), "pos", F.col("row").alias("body"))
+
+
 def check_complete(scan: DataFrame, expected_size: int) -> None:
     """Fail when the scan holds fewer distinct ids than the collection size.
 

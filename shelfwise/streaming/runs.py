@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.session import path_exists
+from shelfwise.session import list_dirs
 
 SCAN_RUNS_SCHEMA = ("run_id BIGINT, started_at TIMESTAMP_NTZ, finished_at TIMESTAMP_NTZ, "
                     "status STRING, page_size INT")
@@ -61,7 +61,7 @@ def run_feed(spark: SparkSession, scan_runs_path: str, checkpoint: str,
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
-    """Read a run-partitioned output, or an empty frame when nothing was written."""
-    if not path_exists(spark, path):
+    """Read a run-partitioned output, or an empty frame when no run wrote rows."""
+    if not any(d.startswith("run_id=") for d in list_dirs(spark, path)):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("bigint")).select(*columns)
