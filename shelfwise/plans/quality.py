@@ -9,7 +9,7 @@ from shelfwise.functions.links import link_id
 from shelfwise.functions.styles import mark_fill, mark_state
 from shelfwise.functions.text import ean13_status, normalize_name
 from shelfwise.operators import runs as R
-from shelfwise.operators.aggregates import count_distinct_by, count_if, sorted_distinct_by
+from shelfwise.operators.aggregates import count_distinct_by, sorted_distinct_by
 from shelfwise.operators.snapshots import completed_snapshots, run_snapshot
 from shelfwise.plans import sql_parts as S
 from shelfwise.sources.tables import Tables
