@@ -66,15 +66,17 @@ def variant_parents(run_rows: DataFrame) -> DataFrame:
     return first_per_key(run_rows.where(F.col("variantsCount") > 0), ["id"])
 
 
-def inherit_variant_paths(snapshot: DataFrame, parents: DataFrame) -> DataFrame:
+def inherit_variant_paths(snapshot: DataFrame, parents: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``path``: a variant's parent path from the same scan, else its own.
 
     ``parents`` are the run's variant-bearing products; a variant whose parent
-    is not among them gets ``''``.
+    is not among them gets ``''``.  ``by`` names columns (such as ``run_id``)
+    that parent and variant must share when several runs are processed at once.
     """
-    parents = parents.select(F.col("id").alias("_parent_id"), F.col("pathName").alias("_parent_path"))
+    parents = parents.select(*by, F.col("id").alias("_parent_id"), F.col("pathName").alias("_parent_path"))
     variants = (snapshot.where(is_variant())
-                .join(parents, link_id(F.col("product.meta.href")) == F.col("_parent_id"), "left")
+                .withColumn("_parent_id", link_id(F.col("product.meta.href")))
+                .join(parents, [*by, "_parent_id"], "left")
                 .withColumn("path", F.coalesce(F.col("_parent_path"), F.lit("")))
                 .drop("_parent_id", "_parent_path"))
     others = (snapshot.where(~is_variant() | F.col("meta.type").isNull())
@@ -82,10 +84,10 @@ def inherit_variant_paths(snapshot: DataFrame, parents: DataFrame) -> DataFrame:
     return others.unionByName(variants)
 
 
-def report_fields(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Project an item row (with ``path``) to the report columns, ``extra``, ``pos``."""
+def report_fields(df: DataFrame, extra: tuple[str, ...] = (), by: tuple[str, ...] = ()) -> DataFrame:
+    """Project an item row (with ``path``) to ``by``, the report columns, ``extra``, ``pos``."""
     return df.select(
-        "path", "name",
+        *by, "path", "name",
         first_characteristic(F.col("characteristics")).alias("category"),
         "code", *manual_columns(),
         zero_if_null(F.col("stockDays")).alias("stock_days"),
@@ -97,14 +99,14 @@ def report_fields(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         "pos")
 
 
-def catalog_report(run_rows: DataFrame) -> DataFrame:
-    """Catalog report of one run's assortment rows.
+def catalog_report(run_rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Catalog report of one run's assortment rows (or of several, ``by=("run_id",)``).
 
     Rows: products with ``variantsCount > 0`` and variants, then one per id
-    (smallest pos).  Columns: the report layout plus ``pos``.
+    (smallest pos).  Columns: ``by``, the report layout plus ``pos``.
     """
-    rows = first_per_key(run_rows.where((F.col("variantsCount") > 0) | is_variant()), ["id"])
-    return report_fields(inherit_variant_paths(rows, rows.where(F.col("variantsCount") > 0)))
+    rows = first_per_key(run_rows.where((F.col("variantsCount") > 0) | is_variant()), [*by, "id"])
+    return report_fields(inherit_variant_paths(rows, rows.where(F.col("variantsCount") > 0), by), by=by)
 
 
 def full_catalog_report(run_rows: DataFrame) -> DataFrame:

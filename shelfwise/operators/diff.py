@@ -19,8 +19,8 @@ STOCK_CHANGED = "Stock Changed"
 UNCHANGED = ""
 
 
-def _key_summary(df: DataFrame, key: str, value: str, prefix: str) -> DataFrame:
-    return (df.where(F.col(key).isNotNull()).groupBy(key)
+def _key_summary(df: DataFrame, key: str, value: str, prefix: str, by: tuple[str, ...] = ()) -> DataFrame:
+    return (df.where(F.col(key).isNotNull()).groupBy(*by, key)
             .agg(F.min(value).alias(f"{prefix}_min"), F.max(value).alias(f"{prefix}_max")))
 
 
@@ -29,9 +29,11 @@ def new_items(current: DataFrame, previous: DataFrame, key: str = "code") -> Dat
     return current.join(previous.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
 
 
-def disappeared_items(current: DataFrame, previous: DataFrame, key: str = "code") -> DataFrame:
+def disappeared_items(current: DataFrame, previous: DataFrame, key: str = "code",
+                      by: tuple[str, ...] = ()) -> DataFrame:
     """Previous rows whose key is gone from the current rows (duplicates kept)."""
-    return previous.join(current.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
+    return previous.join(current.select(*by, key).where(F.col(key).isNotNull()).distinct(),
+                         [*by, key], "left_anti")
 
 
 def changed_keys(current: DataFrame, previous: DataFrame, key: str = "code",
@@ -51,27 +53,30 @@ def stock_changed_items(current: DataFrame, previous: DataFrame, key: str = "cod
 
 
 def label_changes(current: DataFrame, previous: DataFrame | None, key: str = "code",
-                  value: str = "stock") -> DataFrame:
+                  value: str = "stock", by: tuple[str, ...] = ()) -> DataFrame:
     """Label every current row once and append the disappeared rows.
 
     ``change`` is ``New``, ``Stock Changed`` or ``''``.  Disappeared rows carry
-    only the key and the previous value, other columns null.  With no previous
-    snapshot at all (``previous is None``) every label is ``''``.
+    only ``by``, the key and the previous value, other columns null.  With no
+    previous snapshot at all (``previous is None``) every label is ``''``.
+    ``by`` (such as ``run_id``) pairs many comparisons in one pass: previous
+    rows carry the value of the current run they are compared with.
     """
     if previous is None:
         return current.withColumn("change", F.lit(UNCHANGED))
-    cur = _key_summary(current, key, value, "c")
-    prev = _key_summary(previous, key, value, "p")
-    status = (cur.join(prev, key, "left")
-              .select(key, F.when(F.col("p_min").isNull(), F.lit(NEW))
+    cur = _key_summary(current, key, value, "c", by)
+    prev = _key_summary(previous, key, value, "p", by)
+    keys = [*by, key]
+    status = (cur.join(prev, keys, "left")
+              .select(*keys, F.when(F.col("p_min").isNull(), F.lit(NEW))
                       .when(F.least("c_min", "p_min") != F.greatest("c_max", "p_max"),
                             F.lit(STOCK_CHANGED))
                       .otherwise(F.lit(UNCHANGED)).alias("change")))
-    keyed = current.where(F.col(key).isNotNull()).join(status, key, "left")
+    keyed = current.where(F.col(key).isNotNull()).join(status, keys, "left")
     unkeyed = current.where(F.col(key).isNull()).withColumn("change", F.lit(NEW))
     labelled = keyed.select(*current.columns, "change").unionByName(
         unkeyed.select(*current.columns, "change"))
-    gone = (disappeared_items(current, previous.select(key, value), key)
+    gone = (disappeared_items(current, previous.select(*by, key, value), key, by)
             .withColumn("change", F.lit(DISAPPEARED)))
     return labelled.unionByName(gone, allowMissingColumns=True)
 

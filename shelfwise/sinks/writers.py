@@ -87,6 +87,17 @@ def write_state(df: DataFrame, state_root: str, run_id: int) -> str:
     return path
 
 
+def write_states(df: DataFrame, state_root: str) -> None:
+    """Write the ``(code, stock)`` states of several runs (``run_id`` column) at once.
+
+    Each run lands in its own ``run_id=<run>`` folder, readable like a state
+    written by :func:`write_state`; other runs' states are left alone.
+    """
+    (df.select(F.col("run_id").cast("bigint"), F.col("code").cast("string"), F.col("stock").cast("double"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_TEXT_OPTIONS)
+     .partitionBy("run_id").csv(state_root))
+
+
 def replace_table(df: DataFrame, target: str) -> None:
     """Replace a table with ``df``: a catalog table name, or a folder path."""
     if "/" in target:

@@ -19,7 +19,7 @@ from shelfwise.operators.diff import label_changes
 from shelfwise.operators.snapshots import run_snapshot
 from shelfwise.plans.catalog import CHANGE_REPORT_COLUMNS
 from shelfwise.session import list_dirs
-from shelfwise.sinks.writers import append_run, write_state
+from shelfwise.sinks.writers import append_run, append_runs, materialize, write_state, write_states
 from shelfwise.sources.state import latest_state_before
 from shelfwise.sources.tables import Tables, table_path
 from shelfwise.streaming.runs import read_partitioned, run_feed
@@ -52,6 +52,36 @@ def publish_catalog_changes(spark: SparkSession, tables: Tables, out: str, run_i
     current.unpersist()
 
 
+def publish_catalog_changes_batch(spark: SparkSession, tables: Tables, out: str,
+                                  run_ids: list[int]) -> None:
+    """Publish several completed runs in one pass, each against its predecessor.
+
+    The catalog reports of all the runs are computed together (grouped by
+    ``run_id``) and written once; each run is labelled against the report of
+    the run before it in the list, the first one against the stored state
+    (no state: every label ``''``).  Rows and per-run states are written
+    with dynamic partition overwrite, so replaying the batch gives the same
+    result.
+    """
+    runs = sorted(run_ids)
+    first = runs[0]
+    _, state = latest_state_before(spark, f"{out}/state", first)
+    rows = R.rows_of_runs(tables.assortment, tables.scan_runs, runs)
+    current = materialize(catalog_report(rows, by=("run_id",)).drop("pos"), "feed-reports")
+    pairs = spark.createDataFrame([(a, b) for a, b in zip(runs, runs[1:])], "run_id bigint, next_run bigint")
+    previous = (current.select("run_id", "code", "stock").join(F.broadcast(pairs), "run_id")
+                .select(F.col("next_run").alias("run_id"), "code", "stock"))
+    if state is not None:
+        previous = previous.unionByName(
+            state.select(F.lit(first).cast("bigint").alias("run_id"), "code", "stock"))
+    labelled = label_changes(current, previous, by=("run_id",))
+    if state is None:
+        labelled = labelled.withColumn(
+            "change", F.when(F.col("run_id") == F.lit(first), F.lit("")).otherwise(F.col("change")))
+    append_runs(labelled.select("run_id", *CHANGE_REPORT_COLUMNS), f"{out}/rows")
+    write_states(current.select("run_id", "code", "stock"), f"{out}/state")
+
+
 CHANGE_FEED_COLUMNS = ["run_id", *CHANGE_REPORT_COLUMNS]
 CHANGE_FEED_SCHEMA = (
     "run_id bigint, path string, name string, category string, code string, seq_no int, "
@@ -62,8 +92,8 @@ CHANGE_FEED_SCHEMA = (
 
 def run_change_feed(spark: SparkSession, root: str, scan_runs_path: str, out: str) -> DataFrame:
     tables = Tables(spark, root)
-    run_feed(spark, scan_runs_path, f"{out}/checkpoint",
-             lambda run_id: publish_catalog_changes(spark, tables, out, run_id), "change_feed")
+    run_feed(spark, scan_runs_path, f"{out}/checkpoint", name="change_feed",
+             handle_runs=lambda run_ids: publish_catalog_changes_batch(spark, tables, out, run_ids))
     return read_partitioned(spark, f"{out}/rows", CHANGE_FEED_COLUMNS, CHANGE_FEED_SCHEMA)
 
 
