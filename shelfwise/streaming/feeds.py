@@ -170,10 +170,19 @@ def publish_stock_report(spark: SparkSession, tables: Tables, out: str, run_id:
                f"{out}/rows", run_id)
 
 
+def publish_stock_reports(spark: SparkSession, tables: Tables, out: str, run_ids: list[int]) -> None:
+    """Publish the stock reports of several runs in one pass (one partition per run)."""
+    from shelfwise.operators.snapshots import completed_snapshots
+    from shelfwise.operators.stock import enrich, one_per_position
+    rows = one_per_position(R.rows_of_runs(tables.stock_rows, tables.scan_runs, run_ids))
+    items = completed_snapshots(tables.assortment, tables.scan_runs, run_ids)
+    append_runs(enrich(rows, items).drop("seq_no"), f"{out}/rows")
+
+
 def run_stock_report_history(spark: SparkSession, root: str, scan_runs_path: str, out: str) -> DataFrame:
     tables = Tables(spark, root)
-    run_feed(spark, scan_runs_path, f"{out}/checkpoint",
-             lambda run_id: publish_stock_report(spark, tables, out, run_id), "stock_history")
+    run_feed(spark, scan_runs_path, f"{out}/checkpoint", name="stock_history",
+             handle_runs=lambda run_ids: publish_stock_reports(spark, tables, out, run_ids))
     return read_partitioned(
         spark, f"{out}/rows", STOCK_HISTORY_COLUMNS,
         "run_id bigint, pos bigint, path string, name string, category string, code string, stock double, "

@@ -33,7 +33,8 @@ def test_matches_sql(spark, request, which, fn, sql):
     (FD.run_change_feed, FE.CATALOG_CHANGE_FEED_SQL),
     (FD.run_stock_change_stream, FE.STOCK_CHANGE_STREAM_SQL),
     (FD.run_stock_status_alerts, FE.STOCK_STATUS_ALERTS_SQL),
-], ids=["change_feed", "stock_changes", "stock_alerts"])
+    (FD.run_stock_report_history, FE.STOCK_REPORT_HISTORY_SQL),
+], ids=["change_feed", "stock_changes", "stock_alerts", "stock_history"])
 def test_restart_resumes_after_last_run(spark, sf0001, runner, sql):
     """Run records arrive as three files; the job stops after each and restarts from its checkpoint."""
     root = sf0001
