@@ -148,10 +148,37 @@ def publish_stock_alerts(spark: SparkSession, tables: Tables, out: str, run_id:
     snap.select("id", "stock").write.mode("overwrite").parquet(f"{out}/state/run_id={run_id}")
 
 
+def publish_stock_alerts_batch(spark: SparkSession, tables: Tables, out: str, run_ids: list[int]) -> None:
+    """Alerts for several runs in one pass, each run against the run before it.
+
+    The first run of the list is compared with the stored state of the last
+    processed run; every run's ``(id, stock)`` becomes state for later runs.
+    """
+    from shelfwise.operators.snapshots import completed_snapshots
+    runs = sorted(run_ids)
+    prev_state = _latest_state(spark, f"{out}/state", runs[0])
+    snaps = materialize(completed_snapshots(tables.assortment, tables.scan_runs, runs).select(
+        "run_id", "id", "code", F.coalesce("stock", F.lit(0.0)).alias("stock")), "alert-snapshots")
+    pairs = spark.createDataFrame([(a, b) for a, b in zip(runs, runs[1:])], "run_id bigint, next_run bigint")
+    previous = (snaps.join(F.broadcast(pairs), "run_id")
+                .select(F.col("next_run").alias("run_id"), "id", F.col("stock").alias("prev_stock")))
+    if prev_state is not None:
+        previous = previous.unionByName(prev_state.select(
+            F.lit(runs[0]).cast("bigint").alias("run_id"), "id", F.col("stock").alias("prev_stock")))
+    alert = (F.when((F.col("prev_stock") > 0) & (F.col("stock") <= 0), "out")
+             .when((F.col("prev_stock") <= 0) & (F.col("stock") > 0), "back"))
+    alerts = (snaps.join(previous, ["run_id", "id"])
+              .select("run_id", "id", "code", alert.alias("alert"), "stock")
+              .where(F.col("alert").isNotNull()))
+    append_runs(alerts, f"{out}/rows")
+    (snaps.select("run_id", "id", "stock").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out}/state"))
+
+
 def run_stock_status_alerts(spark: SparkSession, root: str, scan_runs_path: str, out: str) -> DataFrame:
     tables = Tables(spark, root)
-    run_feed(spark, scan_runs_path, f"{out}/checkpoint",
-             lambda run_id: publish_stock_alerts(spark, tables, out, run_id), "stock_alerts")
+    run_feed(spark, scan_runs_path, f"{out}/checkpoint", name="stock_alerts",
+             handle_runs=lambda run_ids: publish_stock_alerts_batch(spark, tables, out, run_ids))
     return read_partitioned(spark, f"{out}/rows", ["run_id", "id", "code", "alert", "stock"],
                             "run_id bigint, id string, code string, alert string, stock double")
 
