@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 # Settings every shelfwise job relies on: ANSI semantics, UTC wall clock for
@@ -56,8 +58,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one job run."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder under the checkpoint root for one job run.
+
+    Results read from it lazily, so it stays until :func:`remove_work_dirs`
+    is called or the application ends.
+    """
+    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _WORK_DIRS.append((spark, path))
+    return path
+
+
+_WORK_DIRS: list[tuple[SparkSession, str]] = []
+
+
+@atexit.register
+def remove_work_dirs() -> None:
+    """Delete the folders that :func:`new_work_dir` handed out in this process."""
+    while _WORK_DIRS:
+        spark, path = _WORK_DIRS.pop()
+        if spark.sparkContext._jsc is None:
+            continue
+        try:
+            hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        except (Py4JError, ConnectionError):
+            # The JVM ended first; its folders can no longer be reached from here.
+            return
 
 
 def local_path(path: str) -> str:
@@ -88,4 +114,5 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 __all__ = ["DEFAULT_CONF", "build_session", "checkpoint_root", "new_work_dir",
+           "remove_work_dirs",
            "local_path", "path_exists", "list_dirs"]
