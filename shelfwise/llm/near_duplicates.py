@@ -32,7 +32,7 @@ MIN_SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5  # a pair of similarity 0.8 shares a band with probability 0.9999
 
-CHUNK_BYTES = 1 << 20  # texts are hashed in groups of about this size
+CHUNK_BYTES = 1 << 18  # texts are hashed in groups of about this size
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True

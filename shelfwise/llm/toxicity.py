@@ -130,7 +130,7 @@ class Restorer:
                         step[p, q] = (total, text + option)
             best = step
         word = min((cost + self.costs[a, b, 0], text) for (a, b), (cost, text) in best.items())[1]
-        if len(self.known) >= 200_000:
+        if len(self.known) >= 100_000:
             self.known.clear()
         self.known[written] = word
         return word
@@ -196,7 +196,7 @@ class ToxicityModel:
         known: dict[str, tuple[str, ...]] = {}
 
         def terms_of(word: str) -> tuple[str, ...]:
-            if len(known) >= 500_000:
+            if len(known) >= 100_000:
                 known.clear()
             found = {t for t in traits(word) if t in self.weights}
             known[word] = terms = tuple(found | ({squeezed[word]} if word in squeezed else set()))
