@@ -29,6 +29,7 @@ MIN_COSINE = 0.98
 TABLES = 8
 PROBES = 2  # neighbouring cells searched besides a vector's own
 CELL = 0.15  # lattice scale; at cosine 0.98 a projected difference is about half of it
+MATRIX = 64  # larger groups are compared by one matrix product
 BLOCK = 1000  # vectors of a cell that are compared at once
 
 
@@ -82,36 +83,56 @@ def first_meeting(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return table, np.where((same | into_a)[row, table], a[row, table, 0], b[row, table, 0])
 
 
-def compare_block(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Link counts and connecting edges of one unit: columns ``node``, ``links``, ``other``."""
-    at = rows.iloc[0]
-    rows = rows.sort_values(["node", "home"], ascending=[True, False]).drop_duplicates("node")
+def pairs_to_compare(start: np.ndarray, stop: np.ndarray, x: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows (i, j) of the units ``start:stop``: all of small units, similar ones of large units."""
+    size = stop - start
+    rows = np.concatenate([np.arange(a, b) for a, b in zip(start[size <= MATRIX], stop[size <= MATRIX], strict=True)] or [start[:0]])
+    left = np.repeat(stop[size <= MATRIX], size[size <= MATRIX]) - rows - 1
+    for at in range(0, len(rows), 2000):
+        n = left[at:at + 2000]
+        i = np.repeat(rows[at:at + 2000], n)
+        yield i, i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(n) - n, n)
+    for a, b in zip(start[size > MATRIX], stop[size > MATRIX], strict=True):
+        i, j = np.nonzero(np.triu(x[a:b] @ x[a:b].T >= min_cosine - 1e-9, 1))
+        yield i + a, j + a
+
+
+def compare_units(rows: pd.DataFrame, start: np.ndarray, min_cosine: float) -> pd.DataFrame:
+    """Link counts and connecting edges of whole units: columns ``node``, ``links``, ``other``.
+
+    The units follow each other in ``rows``, each beginning at one of ``start``.
+    """
     x = np.stack(rows["vector"]).astype(np.float64)
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    near = np.triu(x @ x.T >= min_cosine, 1)
-    home, part = rows["home"].to_numpy(), rows["part"].to_numpy()
-    near &= home[:, None] | home[None]
-    if at["low"] != at["high"]:
-        near &= part[:, None] != part[None]
-    i, j = np.nonzero(near)
-    if len(i):
-        cells = np.stack(rows["cells"]).reshape(len(rows), -1, 1 + PROBES)
-        table, cell = first_meeting(cells[i], cells[j])
-        here = (table == at["table"]) & (cell == at["cell"])
-        i, j = i[here], j[here]
-    weight, node = rows["weight"].to_numpy(), rows["node"].to_numpy()
-    links = np.bincount(i, weight[j], len(rows)) + np.bincount(j, weight[i], len(rows))
-    root = np.arange(len(rows))
-    while True:
-        new = root.copy()
-        np.minimum.at(new, i, root[j])
-        np.minimum.at(new, j, root[i])
-        new = new[new]
-        if (new == root).all():
-            break
-        root = new
+    cells = np.stack(rows["cells"]).reshape(len(rows), -1, 1 + PROBES)
+    node, home, part, weight = (rows[c].to_numpy() for c in ("node", "home", "part", "weight"))
+    table, cell, whole = rows["table"].to_numpy(), rows["cell"].to_numpy(), (rows["low"] == rows["high"]).to_numpy()
+    links, root, edges = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows)), []
+    for i, j in pairs_to_compare(start, np.append(start[1:], len(rows)), x, min_cosine):
+        met = (home[i] | home[j]) & (whole[i] | (part[i] != part[j])) & (node[i] != node[j])
+        i, j = i[met], j[met]
+        near = np.einsum("ij,ij->i", x[i], x[j]) >= min_cosine
+        i, j = i[near], j[near]
+        i, j = np.where(node[i] < node[j], i, j), np.where(node[i] < node[j], j, i)
+        if len(i):
+            first_table, first_cell = first_meeting(cells[i], cells[j])
+            here = (first_table == table[i]) & (first_cell == cell[i])
+            i, j = i[here], j[here]
+            np.add.at(links, i, weight[j])
+            np.add.at(links, j, weight[i])
+            edges.append((i, j))
+    if edges:
+        i, j = (np.concatenate(e) for e in zip(*edges, strict=True))
+        while True:
+            new = root.copy()
+            np.minimum.at(new, i, root[j])
+            np.minimum.at(new, j, root[i])
+            new = new[new]
+            if (new == root).all():
+                break
+            root = new
     found = links > 0
-    return pd.DataFrame({"node": node[found], "links": links[found].astype(np.int64), "other": node[root[found]]})
+    return pd.DataFrame({"node": node[found], "links": links[found], "other": node[root[found]]})
 
 
 UNIT = ["label", "size", "table", "cell", "low", "high"]
@@ -160,12 +181,11 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
                 continue
             keys = rows[UNIT]
             start = np.flatnonzero((keys != keys.shift()).any(axis=1))
-            for a, b in zip(start[:-1], start[1:], strict=True):
-                if b - a > 1:
-                    yield compare_block(rows.iloc[a:b], min_cosine)
+            if len(start) > 1:
+                yield compare_units(rows.iloc[:start[-1]], start[:-1], min_cosine)
             held = rows.iloc[start[-1]:]
-        if held is not None and len(held) > 1:
-            yield compare_block(held, min_cosine)
+        if held is not None:
+            yield compare_units(held, np.array([0]), min_cosine)
 
     found = materialize(
         units.join(cells.select("node", "weight", "vector", "cells"), "node")
