@@ -5,10 +5,7 @@ and on header columns reach the reader, which parses a record's headers first
 and steps over the payload of records that are not wanted.  A schema without
 ``payload`` steps over all payloads.
 
-    spark.dataSource.register(WarcSource)
-    spark.read.format("warc").load("hdfs:///archives").where("record_type = 'response'")
-
-Filters are pushed down if ``spark.sql.python.filterPushdown.enabled`` is set.
+    read_warc(spark, "hdfs:///archives").where("record_type = 'response'")
 """
 
 from __future__ import annotations
@@ -22,7 +19,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull, StringStartsWith
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -41,6 +38,17 @@ BASE16 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
+def read_warc(spark: SparkSession, path: str, schema: str = SCHEMA, verify: bool = False) -> DataFrame:
+    """The records of the archives under ``path``, with the columns of ``schema``.
+
+    Turns on filter pushdown to Python sources for the session, which reading
+    needs; ``verify`` compares each payload with its digest.
+    """
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(WarcSource)
+    return spark.read.format("warc").option("verify", str(verify).lower()).schema(schema).load(path)
+
+
 @dataclass
 class Files(InputPartition):
     """The archives that one task reads."""

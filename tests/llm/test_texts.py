@@ -107,14 +107,9 @@ def test_packing_is_an_exact_round_trip(spark):
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/1", "same"), (2, "http://a/2", "same"), (3, "http://a/3", None), (4, None, "é\r\n\r\nWARC/1.1\r\n" * 50), (None, "http://a/5", "")]
     warc.write_warc(spark.createDataFrame(pages, "id BIGINT, target_uri STRING, payload STRING"), scratch)
-    spark.dataSource.register(warc.WarcSource)
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    try:
-        archive = spark.read.format("warc").option("verify", "true").load(scratch)
-        rows = {r.record_id: r for r in archive.collect()}
-        only = archive.where("record_type = 'revisit'").collect()
-    finally:
-        spark.conf.unset("spark.sql.python.filterPushdown.enabled")
+    archive = warc.read_warc(spark, scratch, verify=True)
+    rows = {r.record_id: r for r in archive.collect()}
+    only = archive.where("record_type = 'revisit'").collect()
     assert rows["<urn:page:1>"].refers_to == "<urn:page:2>" and rows["<urn:page:1>"].payload_bytes == 4
     assert rows["<urn:page:>"].refers_to == "<urn:page:3>" and rows["<urn:page:3>"].payload == b""
     long = rows["<urn:page:4>"]
