@@ -34,7 +34,7 @@ def ean13_status(value: Column) -> Column:
     odd = sum((digit(i) for i in range(1, 13, 2)), F.lit(0))
     even = sum((digit(i) for i in range(2, 13, 2)), F.lit(0))
     check = F.pmod(F.lit(10) - F.pmod(odd + F.lit(3) * even, F.lit(10)), F.lit(10))
-    well_formed = F.coalesce(value.rlike("^[0-9]{13}$"), F.lit(False))
+    well_formed = F.coalesce(value.rlike(r"\A[0-9]{13}\z"), F.lit(False))
     return (F.when(~well_formed, F.lit("malformed"))
             .when(digit(13) == check, F.lit("valid"))
             .otherwise(F.lit("bad_check_digit")))

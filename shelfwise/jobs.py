@@ -60,14 +60,14 @@ def publish_change_report(spark: SparkSession, tables: str, out: str, run_id: in
     ``out/current_products``) with the current rows.
     """
     t = Tables(spark, tables)
-    run, started = _run_and_time(t, run_id)
+    run, _ = _run_and_time(t, run_id)
     current = catalog_report(R.rows_of_run(t.assortment, run)).drop("pos").cache()
     if current.isEmpty():
         current.unpersist()
         return {"run_id": run, "published": False}
     _, previous = latest_state_before(spark, f"{out}/state", run)
     labelled = label_changes(current, previous).select(*CHANGE_REPORT_COLUMNS).cache()
-    report = export_report(labelled, f"{out}/reports", "catalog_change_report", started)
+    report = export_report(labelled, f"{out}/reports", "catalog_change_report", dt.datetime.now())
     current_rows = labelled.where(F.col("change") != "Disappeared")
     append_run(current_rows, f"{out}/history", run)
     write_state(current.select("code", "stock"), f"{out}/state", run)
@@ -114,11 +114,11 @@ def publish_in_stock_report(spark: SparkSession, tables: str, out: str, run_id:
 
 def export_catalog_report(spark: SparkSession, tables: str, out: str, run_id: int | None = None,
                           fmt: str = "parquet") -> str | None:
-    """Write a run's catalog report as ``catalog_report_<run time>``; nothing if empty."""
+    """Write a run's catalog report as ``catalog_report_<time>``; nothing if empty."""
     t = Tables(spark, tables)
-    run, started = _run_and_time(t, run_id)
+    run, _ = _run_and_time(t, run_id)
     return export_report(catalog_report(R.rows_of_run(t.assortment, run)), out, "catalog_report",
-                         started, fmt=fmt)
+                         dt.datetime.now(), fmt=fmt)
 
 
 def _folder_name(t: Tables, folder_id: str) -> str:
@@ -129,22 +129,22 @@ def _folder_name(t: Tables, folder_id: str) -> str:
 def export_folder_barcodes(spark: SparkSession, tables: str, out: str, folder_id: str,
                            include_subfolders: bool = True, in_stock: bool = False,
                            run_id: int | None = None, fmt: str = "csv") -> str | None:
-    """Write a folder's barcode export as ``<folder name>_<yyyy-MM-dd_HH-mm-ss>``."""
+    """Write a folder's barcode export as ``<folder id>/<folder name>_<yyyy-MM-dd_HH-mm-ss>``."""
     from shelfwise.plans.folders import folder_barcode_export
     t = Tables(spark, tables)
-    run, started = _run_and_time(t, run_id)
+    run, _ = _run_and_time(t, run_id)
     df = folder_barcode_export(spark, tables, folder_id, include_subfolders, run, in_stock)
-    return export_report(df, out, _folder_name(t, folder_id), started, fmt=fmt)
+    return export_report(df, f"{out}/{folder_id}", _folder_name(t, folder_id), dt.datetime.now(), fmt=fmt)
 
 
 def export_folder_price_list(spark: SparkSession, tables: str, out: str, folder_id: str,
                              run_id: int | None = None, fmt: str = "csv") -> str | None:
-    """Write a folder's price list as ``<folder name>_<yyyy-MM-dd_HH-mm-ss>``."""
+    """Write a folder's price list as ``<folder id>/<folder name>_<yyyy-MM-dd_HH-mm-ss>``."""
     from shelfwise.plans.folders import folder_price_list
     t = Tables(spark, tables)
-    run, started = _run_and_time(t, run_id)
-    return export_report(folder_price_list(spark, tables, folder_id, run), out,
-                         _folder_name(t, folder_id), started, fmt=fmt)
+    run, _ = _run_and_time(t, run_id)
+    return export_report(folder_price_list(spark, tables, folder_id, run), f"{out}/{folder_id}",
+                         _folder_name(t, folder_id), dt.datetime.now(), fmt=fmt)
 
 
 def land_documents(spark: SparkSession, tables: str, out: str) -> dict:

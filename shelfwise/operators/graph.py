@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import checkpoint_root
 
-MAX_ROUNDS = 10_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, group_id, group_size) for ``edges`` (``id``, ``value``).
@@ -26,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     edges = edges.select("id", "value").distinct().checkpoint()
     labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         value_labels = (edges.join(labels, "id").groupBy("value")
                         .agg(F.min("label").alias("vlabel")))
         new = (edges.join(value_labels, "value").groupBy("id")

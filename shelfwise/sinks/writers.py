@@ -60,10 +60,15 @@ def export_report(df: DataFrame, out_root: str, name: str, run_ts: dt.datetime,
 def append_run(df: DataFrame, history: str, run_id: int) -> None:
     """Publish one run's rows into a history partitioned by ``run_id``.
 
-    A rerun replaces only that run's partition.  An empty result creates no
-    partition (dynamic partition overwrite only touches partitions present in
-    the data), so no separate emptiness check has to run the plan twice.
+    A rerun replaces only that run's partition, also by an empty result.  A
+    first empty result creates no partition (dynamic partition overwrite only
+    touches partitions present in the data).
     """
+    from shelfwise.session import path_exists
+    published = f"{history.rstrip('/')}/run_id={run_id}"
+    if path_exists(df.sparkSession, published):
+        df.drop("run_id").write.mode("overwrite").parquet(published)
+        return
     rows = df.withColumn("run_id", F.lit(run_id).cast("bigint"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(history))
@@ -87,15 +92,17 @@ def write_state(df: DataFrame, state_root: str, run_id: int) -> str:
     return path
 
 
-def write_states(df: DataFrame, state_root: str) -> None:
+def write_states(df: DataFrame, state_root: str, run_ids: list[int] = ()) -> None:
     """Write the ``(code, stock)`` states of several runs (``run_id`` column) at once.
 
-    Each run lands in its own ``run_id=<run>`` folder, readable like a state
+    Those of ``run_ids`` that have no rows get an empty state.  Each run lands in its own ``run_id=<run>`` folder, readable like a state
     written by :func:`write_state`; other runs' states are left alone.
     """
     (df.select(F.col("run_id").cast("bigint"), F.col("code").cast("string"), F.col("stock").cast("double"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_TEXT_OPTIONS)
      .partitionBy("run_id").csv(state_root))
+    for run_id in set(run_ids) - {r.run_id for r in df.select("run_id").distinct().collect()}:
+        write_state(df.limit(0), state_root, run_id)
 
 
 def replace_table(df: DataFrame, target: str) -> None:

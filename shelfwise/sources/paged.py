@@ -73,6 +73,8 @@ class FolderTransport:
         self.folder = options["url"].rstrip("/")
         if self.folder.startswith("file:"):
             self.folder = urllib.parse.urlparse(self.folder).path
+        if not os.path.isdir(self.folder):
+            raise FileNotFoundError(f"no page folder {self.folder}")
         script = os.path.join(self.folder, "_responses.json")
         self.responses = {}
         if os.path.exists(script):
@@ -125,9 +127,11 @@ def fetch_page(transport, offset: int, limit: int, retries: int, backoff: float)
 
 
 class PageRange(InputPartition):
-    def __init__(self, start: int, end: int, last: bool):
-        super().__init__((start, end, last))
-        self.start, self.end, self.last = start, end, last
+    """Offsets ``start`` to ``end`` in pages of ``step`` rows of a collection of ``size`` rows."""
+
+    def __init__(self, start: int, end: int, last: bool, step: int, size: int):
+        super().__init__((start, end, last, step, size))
+        self.start, self.end, self.last, self.step, self.size = start, end, last, step, size
 
 
 class PagedReader(DataSourceReader):
@@ -140,8 +144,11 @@ class PagedReader(DataSourceReader):
 
     def partitions(self):
         first = fetch_page(make_transport(self.options), 0, self.page_size, self.retries, self.backoff)
-        size = int((first.get("meta") or {}).get("size") or len(first.get("rows") or []))
-        pages = max(1, -(-size // self.page_size))
+        got = len(first.get("rows") or [])
+        size = int((first.get("meta") or {}).get("size") or got)
+        # A service may return shorter pages than it is asked for.
+        step = got if 0 < got < min(self.page_size, size) else self.page_size
+        pages = max(1, -(-size // step))
         parts = max(1, min(self.max_partitions, pages))
         per = -(-pages // parts)
         out = []
@@ -149,21 +156,22 @@ class PagedReader(DataSourceReader):
             lo, hi = p * per, min(pages, (p + 1) * per)
             if lo >= hi:
                 break
-            out.append(PageRange(lo * self.page_size, hi * self.page_size, False))
-        out[-1] = PageRange(out[-1].start, out[-1].end, True)
+            out.append(PageRange(lo * step, hi * step, hi == pages, step, size))
         return out
 
     def read(self, partition: PageRange):
         transport = make_transport(self.options)
         offset = partition.start
         while offset < partition.end or partition.last:
-            page = fetch_page(transport, offset, self.page_size, self.retries, self.backoff)
+            page = fetch_page(transport, offset, partition.step, self.retries, self.backoff)
             rows = page.get("rows") or []
+            if not rows and offset < partition.size:
+                raise PageFailed(f"no rows at offset {offset} of {partition.size}")
             for i, row in enumerate(rows):
                 yield (offset, i, offset + i, json.dumps(row, ensure_ascii=False))
-            if partition.last and offset + self.page_size >= partition.end and len(rows) < self.page_size:
+            if partition.last and offset + partition.step >= partition.end and len(rows) < partition.step:
                 break
-            offset += self.page_size
+            offset += partition.step
 
 
 class PagedCollectionSource(DataSource):

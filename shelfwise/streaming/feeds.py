@@ -79,7 +79,7 @@ def publish_catalog_changes_batch(spark: SparkSession, tables: Tables, out: str,
         labelled = labelled.withColumn(
             "change", F.when(F.col("run_id") == F.lit(first), F.lit("")).otherwise(F.col("change")))
     append_runs(labelled.select("run_id", *CHANGE_REPORT_COLUMNS), f"{out}/rows")
-    write_states(current.select("run_id", "code", "stock"), f"{out}/state")
+    write_states(current.select("run_id", "code", "stock"), f"{out}/state", runs)
 
 
 CHANGE_FEED_COLUMNS = ["run_id", *CHANGE_REPORT_COLUMNS]
@@ -173,6 +173,8 @@ def publish_stock_alerts_batch(spark: SparkSession, tables: Tables, out: str, ru
     append_runs(alerts, f"{out}/rows")
     (snaps.select("run_id", "id", "stock").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out}/state"))
+    for run_id in set(runs) - {r.run_id for r in snaps.select("run_id").distinct().collect()}:
+        snaps.limit(0).select("id", "stock").write.mode("overwrite").parquet(f"{out}/state/run_id={run_id}")
 
 
 def run_stock_status_alerts(spark: SparkSession, root: str, scan_runs_path: str, out: str) -> DataFrame:

@@ -19,7 +19,7 @@ from shelfwise.streaming.runs import stream_source
 LATE_AFTER = "INTERVAL 1 HOUR"
 
 
-def land_fetch_counts(spark: SparkSession, assortment_path: str, out: str, max_files: int = 1) -> str:
+def land_fetch_counts(spark: SparkSession, assortment_path: str, out: str, max_files: int = 10_000) -> str:
     schema = spark.read.parquet(assortment_path).select("run_id", "fetched_at").schema
     partials = f"{out}/partials"
 

@@ -34,7 +34,7 @@ def stream_source(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_run_stream(spark: SparkSession, scan_runs_path: str, max_files: int = 1) -> DataFrame:
+def read_run_stream(spark: SparkSession, scan_runs_path: str, max_files: int = 10_000) -> DataFrame:
     return (spark.readStream.schema(SCAN_RUNS_SCHEMA).option("maxFilesPerTrigger", max_files)
             .parquet(stream_source(spark, scan_runs_path)))
 
