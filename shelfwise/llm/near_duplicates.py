@@ -208,9 +208,10 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = MIN_SIMILARITY) ->
         nodes.join(connected_components(links), "node", "left")
         .select("text_key", F.coalesce("component", "node").alias("component")), "groups")
     placed = rows.select("doc_id", "text_key", "row").join(groups, "text_key")
-    best = placed.groupBy("component").agg(
+    # Written before the join, so that adaptive execution can split a large group there.
+    best = materialize(placed.groupBy("component").agg(
         F.min("doc_id").alias("group_id"),
-        F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("best"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("best")), "best")
     return placed.join(best, "component").select(
         "doc_id", "text_key", "group_id", (F.col("row") == F.col("best.row")).alias("kept"))
 
