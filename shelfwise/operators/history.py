@@ -8,7 +8,7 @@ is ever hot.  The run sequence is one row per run and is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.items import REPORT_PRICE_TYPES, sale_price
@@ -61,70 +61,55 @@ def absence_gaps(snaps: DataFrame, seq: DataFrame) -> DataFrame:
                     (F.col("run_no") - F.col("prev_no") - 1).cast("int").alias("runs_missing")))
 
 
-def _same(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
-
-
 VERSION_VALUES = ("name", "code", "stock")
 
 
-def merge_versions(open_versions: DataFrame | None, run_rows: DataFrame,
-                   run_id: int) -> tuple[DataFrame, DataFrame]:
-    """Apply one run to the open item versions.
+def merge_versions(open_versions: DataFrame | None, snaps: DataFrame, run_ids: list[int]) -> DataFrame:
+    """Apply runs, given in order, to the item versions that are still open.
 
-    ``open_versions``: (id, valid_from_run, name, code, stock) still open.
-    ``run_rows``: (id, name, code, stock) of the run.  Returns
-    ``(closed, open)``: versions closed by this run (``valid_to_run`` = the
-    run) and the versions open after it.  An item absent from the run, or
-    present with other values, has its version closed; a changed or new item
-    opens a version starting at the run.
+    ``open_versions``: (id, valid_from_run, name, code, stock) as left by the
+    run before the first of ``run_ids``.  ``snaps``: (run_id, id, name, code,
+    stock).  Returns these versions and the new ones with ``valid_to_run``, the
+    run that closed them, or null.  An item that is absent from a run or has
+    other values there has its version closed.
     """
-    cur = run_rows.select("id", *[F.col(c).alias(f"n_{c}") for c in VERSION_VALUES])
-    fresh = cur.select("id", F.lit(run_id).cast("bigint").alias("valid_from_run"),
-                       *[F.col(f"n_{c}").alias(c) for c in VERSION_VALUES])
-    if open_versions is None:
-        empty = fresh.where(F.lit(False)).withColumn("valid_to_run", F.lit(None).cast("bigint"))
-        return empty, fresh
-    unchanged = F.lit(True)
+    seq = snaps.sparkSession.createDataFrame(
+        [(run, no) for no, run in enumerate(run_ids, 1)], "run_id bigint, run_no int")
+    rows = with_run_no(snaps, seq).select("id", "run_no", F.col("run_id").alias("valid_from_run"), *VERSION_VALUES)
+    if open_versions is not None:
+        rows = rows.unionByName(open_versions.select(
+            "id", F.lit(0).alias("run_no"), "valid_from_run", *VERSION_VALUES))
+    w = Window.partitionBy("id").orderBy("run_no")
+    goes_on = F.coalesce(F.lag("run_no").over(w) == F.col("run_no") - 1, F.lit(False))
     for c in VERSION_VALUES:
-        unchanged = unchanged & _same(F.col(c), F.col(f"n_{c}"))
-    joined = open_versions.withColumn("_old", F.lit(True)).join(
-        cur.withColumn("_new", F.lit(True)), "id", "full_outer")
-    in_old = F.col("_old").isNotNull()
-    in_new = F.col("_new").isNotNull()
-    keep = in_old & in_new & unchanged
-    closed = (joined.where(in_old & ~keep)
-              .select("id", "valid_from_run", F.lit(run_id).cast("bigint").alias("valid_to_run"),
-                      *VERSION_VALUES))
-    stay = joined.where(keep).select("id", "valid_from_run", *VERSION_VALUES)
-    opened = (joined.where(in_new & ~keep)
-              .select("id", F.lit(run_id).cast("bigint").alias("valid_from_run"),
-                      *[F.col(f"n_{c}").alias(c) for c in VERSION_VALUES]))
-    return closed, stay.unionByName(opened)
+        goes_on = goes_on & F.col(c).eqNullSafe(F.lag(c).over(w))
+    return (rows.withColumn("_begins", F.when(goes_on, 0).otherwise(1))
+            .withColumn("_version", F.sum("_begins").over(w))
+            .groupBy("id", "_version")
+            .agg(F.min("valid_from_run").alias("valid_from_run"), F.max("run_no").alias("_last"),
+                 *[F.first(c).alias(c) for c in VERSION_VALUES])
+            .select("id", "valid_from_run",
+                    F.get(F.lit(run_ids).cast("array<bigint>"), F.col("_last")).alias("valid_to_run"), *VERSION_VALUES))
 
 
 CURRENT_VALUES = ("type", "name", "code", "path_name", "stock")
 
 
-def merge_current(state: DataFrame | None, run_rows: DataFrame, run_id: int) -> DataFrame:
-    """Upsert one run into the current-catalog table keyed by id.
+def merge_current(state: DataFrame | None, snaps: DataFrame, latest_run: int) -> DataFrame:
+    """Merge runs into the current-catalog table keyed by id.
 
-    Present ids are inserted or updated and marked active; ids missing from
-    the run stay with ``active`` false.
+    ``snaps``: (run_id, id, values) of runs that ``state`` does not hold yet,
+    in any order: each item keeps the values of the latest run it was in.
+    Items missing from ``latest_run``, the latest of all runs, stay with
+    ``active`` false.
     """
-    cur = run_rows.select("id", *[F.col(c).alias(f"n_{c}") for c in CURRENT_VALUES]) \
-        .withColumn("_new", F.lit(True))
-    rid = F.lit(run_id).cast("bigint")
-    if state is None:
-        return cur.select("id", *[F.col(f"n_{c}").alias(c) for c in CURRENT_VALUES],
-                          rid.alias("first_seen_run"), rid.alias("last_seen_run"),
-                          F.lit(1).alias("runs_seen"), F.lit(True).alias("active"))
-    joined = state.join(cur, "id", "full_outer")
-    present = F.col("_new").isNotNull()
-    return joined.select(
-        "id",
-        *[F.when(present, F.col(f"n_{c}")).otherwise(F.col(c)).alias(c) for c in CURRENT_VALUES],
-        F.coalesce("first_seen_run", rid).alias("first_seen_run"),
-        F.when(present, rid).otherwise(F.col("last_seen_run")).alias("last_seen_run"),
-        (F.coalesce("runs_seen", F.lit(0)) + F.when(present, 1).otherwise(0)).cast("int").alias("runs_seen"),
-        present.alias("active"))
+    rows = snaps.select("id", F.struct(*CURRENT_VALUES).alias("v"), F.col("run_id").alias("first_seen_run"),
+                        F.col("run_id").alias("last_seen_run"), F.lit(1).alias("runs_seen"))
+    if state is not None:
+        rows = rows.unionByName(state.select(
+            "id", F.struct(*CURRENT_VALUES).alias("v"), "first_seen_run", "last_seen_run", "runs_seen"))
+    merged = rows.groupBy("id").agg(
+        F.max_by("v", "last_seen_run").alias("v"), F.min("first_seen_run").alias("first_seen_run"),
+        F.max("last_seen_run").alias("last_seen_run"), F.sum("runs_seen").cast("int").alias("runs_seen"))
+    return merged.select("id", "v.*", "first_seen_run", "last_seen_run", "runs_seen",
+                         (F.col("last_seen_run") == F.lit(latest_run)).alias("active"))

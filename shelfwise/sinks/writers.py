@@ -10,6 +10,7 @@ its own plan reads.  Empty results are not published.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,8 +75,18 @@ def append_run(df: DataFrame, history: str, run_id: int) -> None:
      .partitionBy("run_id").parquet(history))
 
 
-def append_runs(df: DataFrame, history: str) -> None:
-    """Publish rows of several runs (``run_id`` column) into a run-partitioned history."""
+def append_runs(df: DataFrame, history: str, run_ids: Iterable[int] = ()) -> None:
+    """Publish rows of several runs (``run_id`` column) into a run-partitioned history.
+
+    Partitions that ``run_ids`` left there earlier are emptied first, so that a
+    run without rows now keeps none of its old ones.
+    """
+    from shelfwise.session import path_exists
+    spark = df.sparkSession
+    for run_id in run_ids:
+        published = f"{history.rstrip('/')}/run_id={run_id}"
+        if path_exists(spark, published):
+            spark.createDataFrame([], df.drop("run_id").schema).write.mode("overwrite").parquet(published)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(history))
 
@@ -121,9 +132,10 @@ def write_version(spark: SparkSession, df: DataFrame, root: str, version: int) -
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    from shelfwise.session import list_dirs
-    versions = [int(d.split("=", 1)[1]) for d in list_dirs(spark, root) if d.startswith("version=")]
-    return max(versions) if versions else None
+    """The newest version under ``root`` that was written to its end."""
+    from shelfwise.session import list_dirs, path_exists
+    versions = sorted((int(d.split("=", 1)[1]) for d in list_dirs(spark, root) if d.startswith("version=")), reverse=True)
+    return next((v for v in versions if path_exists(spark, f"{root}/version={v}/_SUCCESS")), None)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

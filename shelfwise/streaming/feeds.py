@@ -1,7 +1,8 @@
 """Run-by-run feeds: change feed, stock changes, stock alerts, stock history.
 
-Each feed is a handler for one completed run plus a function that runs it on
-the stream of scan runs.  Layout under a feed's ``out`` folder:
+Each feed is a handler for completed runs plus a function that runs it on the
+stream of scan runs.  Its result does not depend on how runs fall into
+micro-batches, nor on the order in which they complete.  Layout under a feed's ``out`` folder:
 
 * ``out/rows``       published rows, partitioned by ``run_id``;
 * ``out/state``      per-run state folders (``run_id=<run>``), read by later runs;
@@ -10,75 +11,74 @@ the stream of scan runs.  Layout under a feed's ``out`` folder:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import runs as R
 from shelfwise.operators.catalog import catalog_report
 from shelfwise.operators.diff import label_changes
-from shelfwise.operators.snapshots import run_snapshot
+from shelfwise.operators.snapshots import completed_snapshots
+from shelfwise.operators.stock import enrich, one_per_position
 from shelfwise.plans.catalog import CHANGE_REPORT_COLUMNS
-from shelfwise.session import list_dirs
-from shelfwise.sinks.writers import append_run, append_runs, materialize, write_state, write_states
-from shelfwise.sources.state import latest_state_before
+from shelfwise.sinks.writers import append_runs, materialize, write_states
+from shelfwise.sources.state import read_state, state_runs
 from shelfwise.sources.tables import Tables, table_path
 from shelfwise.streaming.runs import read_partitioned, run_feed
-from shelfwise.operators.stock import STOCK_REPORT_COLUMNS
 
 
-def _state_runs(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, root) if d.startswith("run_id="))
+def compared_runs(known: list[int], new: list[int]) -> list[tuple[int, int | None]]:
+    """(run, run before it) for the new runs and for known ones that directly follow a new one.
+
+    A run that completes late thus has the run after it compared again.
+    """
+    runs = sorted({*known, *new})
+    before = dict(zip(runs[1:], runs))
+    return [(r, before.get(r)) for r in runs if r in new or before.get(r) in new]
+
+
+def rows_before(rows: DataFrame, compared: list[tuple[int, int | None]],
+                read: Callable[[int], DataFrame]) -> DataFrame:
+    """For each compared run the rows of the run before it, under the compared run's ``run_id``.
 
+    ``rows`` has the rows of the compared runs; ``read`` gives the stored ones
+    of any other run.
+    """
+    for run in {before for _, before in compared} - {None, *[r for r, _ in compared]}:
+        rows = rows.unionByName(read(run).withColumn("run_id", F.lit(run).cast("bigint")))
+    pairs = rows.sparkSession.createDataFrame(
+        [(b, r) for r, b in compared if b is not None], "run_id bigint, next_run bigint")
+    return rows.join(F.broadcast(pairs), "run_id").drop("run_id").withColumnRenamed("next_run", "run_id")
 
-def _latest_state(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    earlier = [r for r in _state_runs(spark, root) if r < before]
-    return None if not earlier else spark.read.parquet(f"{root}/run_id={earlier[-1]}")
+
+def write_run_states(rows: DataFrame, state: str, run_ids: list[int]) -> None:
+    """Write ``rows`` as the states of ``run_ids``; a run without rows gets an empty one."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(state))
+    for run_id in set(run_ids) - {r.run_id for r in rows.select("run_id").distinct().collect()}:
+        rows.limit(0).drop("run_id").write.mode("overwrite").parquet(f"{state}/run_id={run_id}")
 
 
 # ---------------------------------------------------------------- change feed
 
-def publish_catalog_changes(spark: SparkSession, tables: Tables, out: str, run_id: int) -> None:
-    """Label one run's catalog report against the stored state and publish it.
+def publish_catalog_changes(spark: SparkSession, tables: Tables, out: str, run_ids: list[int]) -> None:
+    """Publish completed runs in one pass, each labelled against the run before it.
 
-    The rows go to ``out/rows`` (partition of the run), then the run's
-    ``(code, stock)`` becomes state ``out/state/run_id=<run>``.  The first
-    run with no earlier state is published with every label ``''``.
-    """
-    current = catalog_report(R.rows_of_run(tables.assortment, run_id)).drop("pos").cache()
-    _, previous = latest_state_before(spark, f"{out}/state", run_id)
-    labelled = label_changes(current, previous).select(*CHANGE_REPORT_COLUMNS)
-    append_run(labelled, f"{out}/rows", run_id)
-    write_state(current.select("code", "stock"), f"{out}/state", run_id)
-    current.unpersist()
-
-
-def publish_catalog_changes_batch(spark: SparkSession, tables: Tables, out: str,
-                                  run_ids: list[int]) -> None:
-    """Publish several completed runs in one pass, each against its predecessor.
-
-    The catalog reports of all the runs are computed together (grouped by
-    ``run_id``) and written once; each run is labelled against the report of
-    the run before it in the list, the first one against the stored state
-    (no state: every label ``''``).  Rows and per-run states are written
+    Their catalog reports are computed together and written once.  The very
+    first run has every label ``''``.  Rows and per-run states are written
     with dynamic partition overwrite, so replaying the batch gives the same
     result.
     """
-    runs = sorted(run_ids)
-    first = runs[0]
-    _, state = latest_state_before(spark, f"{out}/state", first)
+    compared = compared_runs(state_runs(spark, f"{out}/state"), run_ids)
+    runs = [r for r, _ in compared]
     rows = R.rows_of_runs(tables.assortment, tables.scan_runs, runs)
     current = materialize(catalog_report(rows, by=("run_id",)).drop("pos"), "feed-reports")
-    pairs = spark.createDataFrame([(a, b) for a, b in zip(runs, runs[1:])], "run_id bigint, next_run bigint")
-    previous = (current.select("run_id", "code", "stock").join(F.broadcast(pairs), "run_id")
-                .select(F.col("next_run").alias("run_id"), "code", "stock"))
-    if state is not None:
-        previous = previous.unionByName(
-            state.select(F.lit(first).cast("bigint").alias("run_id"), "code", "stock"))
-    labelled = label_changes(current, previous, by=("run_id",))
-    if state is None:
-        labelled = labelled.withColumn(
-            "change", F.when(F.col("run_id") == F.lit(first), F.lit("")).otherwise(F.col("change")))
-    append_runs(labelled.select("run_id", *CHANGE_REPORT_COLUMNS), f"{out}/rows")
+    previous = rows_before(current.select("run_id", "code", "stock"), compared,
+                           lambda run: read_state(spark, f"{out}/state", run))
+    first = F.col("run_id").isin([r for r, before in compared if before is None])
+    labelled = label_changes(current, previous, by=("run_id",)).withColumn(
+        "change", F.when(first, F.lit("")).otherwise(F.col("change")))
+    append_runs(labelled.select("run_id", *CHANGE_REPORT_COLUMNS), f"{out}/rows", runs)
     write_states(current.select("run_id", "code", "stock"), f"{out}/state", runs)
 
 
@@ -93,94 +93,72 @@ CHANGE_FEED_SCHEMA = (
 def run_change_feed(spark: SparkSession, root: str, scan_runs_path: str, out: str) -> DataFrame:
     tables = Tables(spark, root)
     run_feed(spark, scan_runs_path, f"{out}/checkpoint", name="change_feed",
-             handle_runs=lambda run_ids: publish_catalog_changes_batch(spark, tables, out, run_ids))
+             handle_runs=lambda run_ids: publish_catalog_changes(spark, tables, out, run_ids))
     return read_partitioned(spark, f"{out}/rows", CHANGE_FEED_COLUMNS, CHANGE_FEED_SCHEMA)
 
 
 # ---------------------------------------------------------------- stock changes
 
-def publish_stock_changes(spark: SparkSession, tables: Tables, out: str, run_id: int) -> None:
-    """Emit stock changes of one run against each item's last known stock.
+def publish_stock_changes(spark: SparkSession, tables: Tables, out: str, run_ids: list[int]) -> None:
+    """Emit each run's stock changes against the items' last known stock.
 
-    State ``out/state/run_id=<run>`` holds, per item ever seen, the run and
-    stock it was last seen with; each run writes a new state folder.
+    State ``out/state/run_id=<run>`` holds the last stock of every item seen up
+    to that run.  All runs from the first new one on are computed together, so
+    runs known already follow one that completes late.
     """
-    snap = run_snapshot(tables.assortment, run_id).select(
-        "id", "code", F.coalesce("stock", F.lit(0.0)).alias("new_stock"))
-    last = _latest_state(spark, f"{out}/state", run_id)
-    if last is None:
-        events = snap.where(F.lit(False)).select("id", "code", F.lit(0.0).alias("old_stock"), "new_stock")
-        state = snap.select("id", F.lit(run_id).cast("bigint").alias("last_run"),
-                            F.col("new_stock").alias("stock"))
-    else:
-        events = (snap.join(last.select("id", F.col("stock").alias("old_stock")), "id")
-                  .where(F.col("old_stock") != F.col("new_stock"))
-                  .select("id", "code", "old_stock", "new_stock"))
-        present = snap.select("id", F.lit(run_id).cast("bigint").alias("last_run"),
-                              F.col("new_stock").alias("stock"))
-        state = last.join(present.select("id"), "id", "left_anti").unionByName(present)
-    append_run(events, f"{out}/rows", run_id)
-    state.write.mode("overwrite").parquet(f"{out}/state/run_id={run_id}")
+    known = state_runs(spark, f"{out}/state")
+    runs = [r for r in sorted({*known, *run_ids}) if r >= min(run_ids)]
+    earlier = [r for r in known if r < runs[0]]
+    stocks = completed_snapshots(tables.assortment, tables.scan_runs, runs).select(
+        "run_id", "id", "code", F.coalesce("stock", F.lit(0.0)).alias("stock"))
+    if earlier:
+        last = spark.read.parquet(f"{out}/state/run_id={earlier[-1]}")
+        stocks = stocks.unionByName(last.select(
+            F.lit(earlier[-1]).cast("bigint").alias("run_id"), "id", F.lit(None).cast("string").alias("code"), "stock"))
+    w = Window.partitionBy("id").orderBy("run_id")
+    stocks = materialize(stocks.withColumns({
+        "old_stock": F.lag("stock").over(w), "next_run": F.lead("run_id").over(w)}), "stock-changes")
+    append_runs(stocks.where((F.col("run_id") >= runs[0]) & (F.col("old_stock") != F.col("stock")))
+                .select("run_id", "id", "code", "old_stock", F.col("stock").alias("new_stock")), f"{out}/rows", runs)
+    held = F.filter(F.lit(runs).cast("array<bigint>"), lambda r: (r >= F.col("run_id")) & (
+        F.col("next_run").isNull() | (r < F.col("next_run"))))
+    write_run_states(stocks.select(F.explode(held).alias("run_id"), "id", "stock"), f"{out}/state", runs)
 
 
 def run_stock_change_stream(spark: SparkSession, root: str, scan_runs_path: str, out: str) -> DataFrame:
     tables = Tables(spark, root)
-    run_feed(spark, scan_runs_path, f"{out}/checkpoint",
-             lambda run_id: publish_stock_changes(spark, tables, out, run_id), "stock_changes")
+    run_feed(spark, scan_runs_path, f"{out}/checkpoint", name="stock_changes",
+             handle_runs=lambda run_ids: publish_stock_changes(spark, tables, out, run_ids))
     return read_partitioned(spark, f"{out}/rows", ["run_id", "id", "code", "old_stock", "new_stock"],
                             "run_id bigint, id string, code string, old_stock double, new_stock double")
 
 
 # ---------------------------------------------------------------- stock alerts
 
-def publish_stock_alerts(spark: SparkSession, tables: Tables, out: str, run_id: int) -> None:
-    """Alert items that ran out of stock or came back since the previous run."""
-    snap = run_snapshot(tables.assortment, run_id).select(
-        "id", "code", F.coalesce("stock", F.lit(0.0)).alias("stock"))
-    prev = _latest_state(spark, f"{out}/state", run_id)
-    if prev is not None:
-        joined = snap.join(prev.select("id", F.col("stock").alias("prev_stock")), "id")
-        alerts = (joined.select("id", "code", F.when((F.col("prev_stock") > 0) & (F.col("stock") <= 0), "out")
-                                .when((F.col("prev_stock") <= 0) & (F.col("stock") > 0), "back").alias("alert"),
-                                "stock")
-                  .where(F.col("alert").isNotNull()))
-        append_run(alerts, f"{out}/rows", run_id)
-    snap.select("id", "stock").write.mode("overwrite").parquet(f"{out}/state/run_id={run_id}")
-
-
-def publish_stock_alerts_batch(spark: SparkSession, tables: Tables, out: str, run_ids: list[int]) -> None:
-    """Alerts for several runs in one pass, each run against the run before it.
-
-    The first run of the list is compared with the stored state of the last
-    processed run; every run's ``(id, stock)`` becomes state for later runs.
+def publish_stock_alerts(spark: SparkSession, tables: Tables, out: str, run_ids: list[int]) -> None:
+    """Alert items that ran out of stock or came back, each run against the run before it.
+
+    Every run's ``(id, stock)`` becomes state for later runs.
     """
-    from shelfwise.operators.snapshots import completed_snapshots
-    runs = sorted(run_ids)
-    prev_state = _latest_state(spark, f"{out}/state", runs[0])
+    compared = compared_runs(state_runs(spark, f"{out}/state"), run_ids)
+    runs = [r for r, _ in compared]
     snaps = materialize(completed_snapshots(tables.assortment, tables.scan_runs, runs).select(
         "run_id", "id", "code", F.coalesce("stock", F.lit(0.0)).alias("stock")), "alert-snapshots")
-    pairs = spark.createDataFrame([(a, b) for a, b in zip(runs, runs[1:])], "run_id bigint, next_run bigint")
-    previous = (snaps.join(F.broadcast(pairs), "run_id")
-                .select(F.col("next_run").alias("run_id"), "id", F.col("stock").alias("prev_stock")))
-    if prev_state is not None:
-        previous = previous.unionByName(prev_state.select(
-            F.lit(runs[0]).cast("bigint").alias("run_id"), "id", F.col("stock").alias("prev_stock")))
+    previous = rows_before(snaps.select("run_id", "id", "stock"), compared,
+                           lambda run: spark.read.parquet(f"{out}/state/run_id={run}"))
     alert = (F.when((F.col("prev_stock") > 0) & (F.col("stock") <= 0), "out")
              .when((F.col("prev_stock") <= 0) & (F.col("stock") > 0), "back"))
-    alerts = (snaps.join(previous, ["run_id", "id"])
+    alerts = (snaps.join(previous.withColumnRenamed("stock", "prev_stock"), ["run_id", "id"])
               .select("run_id", "id", "code", alert.alias("alert"), "stock")
               .where(F.col("alert").isNotNull()))
-    append_runs(alerts, f"{out}/rows")
-    (snaps.select("run_id", "id", "stock").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out}/state"))
-    for run_id in set(runs) - {r.run_id for r in snaps.select("run_id").distinct().collect()}:
-        snaps.limit(0).select("id", "stock").write.mode("overwrite").parquet(f"{out}/state/run_id={run_id}")
+    append_runs(alerts, f"{out}/rows", runs)
+    write_run_states(snaps.select("run_id", "id", "stock"), f"{out}/state", runs)
 
 
 def run_stock_status_alerts(spark: SparkSession, root: str, scan_runs_path: str, out: str) -> DataFrame:
     tables = Tables(spark, root)
     run_feed(spark, scan_runs_path, f"{out}/checkpoint", name="stock_alerts",
-             handle_runs=lambda run_ids: publish_stock_alerts_batch(spark, tables, out, run_ids))
+             handle_runs=lambda run_ids: publish_stock_alerts(spark, tables, out, run_ids))
     return read_partitioned(spark, f"{out}/rows", ["run_id", "id", "code", "alert", "stock"],
                             "run_id bigint, id string, code string, alert string, stock double")
 
@@ -192,20 +170,11 @@ STOCK_HISTORY_COLUMNS = [
     "price_marketplace", "price_small_wholesale", "price_medium_wholesale"]
 
 
-def publish_stock_report(spark: SparkSession, tables: Tables, out: str, run_id: int) -> None:
-    """Publish one run's stock report into the run-partitioned history."""
-    from shelfwise.plans.stock import report_for_run
-    append_run(report_for_run(tables, run_id).select(*[c for c in STOCK_REPORT_COLUMNS]).drop("seq_no"),
-               f"{out}/rows", run_id)
-
-
 def publish_stock_reports(spark: SparkSession, tables: Tables, out: str, run_ids: list[int]) -> None:
     """Publish the stock reports of several runs in one pass (one partition per run)."""
-    from shelfwise.operators.snapshots import completed_snapshots
-    from shelfwise.operators.stock import enrich, one_per_position
     rows = one_per_position(R.rows_of_runs(tables.stock_rows, tables.scan_runs, run_ids))
     items = completed_snapshots(tables.assortment, tables.scan_runs, run_ids)
-    append_runs(enrich(rows, items).drop("seq_no"), f"{out}/rows")
+    append_runs(enrich(rows, items).drop("seq_no"), f"{out}/rows", run_ids)
 
 
 def run_stock_report_history(spark: SparkSession, root: str, scan_runs_path: str, out: str) -> DataFrame:

@@ -45,23 +45,16 @@ def completed_in_batch(batch: DataFrame) -> list[int]:
     return [r.run_id for r in rows]
 
 
-def run_feed(spark: SparkSession, scan_runs_path: str, checkpoint: str,
-             handle_run: Callable[[int], None] | None = None, name: str = "run_feed",
-             handle_runs: Callable[[list[int]], None] | None = None) -> None:
-    """Process every completed run available now, in order, then stop.
-
-    ``handle_run`` is called once per run; ``handle_runs`` instead receives
-    all runs of a micro-batch at once (in order), for handlers that process
-    several runs in one pass.
+def run_feed(spark: SparkSession, scan_runs_path: str, checkpoint: str, name: str,
+             handle_runs: Callable[[list[int]], None]) -> None:
+    """Process every completed run available now, then stop.
+
+    ``handle_runs`` gets all completed runs of a micro-batch at once, in order.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         run_ids = completed_in_batch(batch)
-        if handle_runs is not None:
-            if run_ids:
-                handle_runs(run_ids)
-            return
-        for run_id in run_ids:
-            handle_run(run_id)
+        if run_ids:
+            handle_runs(run_ids)
 
     query = (read_run_stream(spark, scan_runs_path).writeStream
              .queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}")

@@ -29,21 +29,26 @@ def test_matches_sql(spark, request, which, fn, sql):
     assert_same_rows(fn(spark, root), root, sql)
 
 
-@pytest.mark.parametrize("runner,sql", [
+FEEDS = [
     (FD.run_change_feed, FE.CATALOG_CHANGE_FEED_SQL),
     (FD.run_stock_change_stream, FE.STOCK_CHANGE_STREAM_SQL),
     (FD.run_stock_status_alerts, FE.STOCK_STATUS_ALERTS_SQL),
     (FD.run_stock_report_history, FE.STOCK_REPORT_HISTORY_SQL),
-], ids=["change_feed", "stock_changes", "stock_alerts", "stock_history"])
-def test_restart_resumes_after_last_run(spark, sf0001, runner, sql):
-    """Run records arrive as three files; the job stops after each and restarts from its checkpoint."""
+]
+
+
+@pytest.mark.parametrize("runner,sql", FEEDS, ids=["change_feed", "stock_changes", "stock_alerts", "stock_history"])
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)], ids=["in_order", "late"])
+def test_restart_gives_the_same_rows(spark, sf0001, runner, sql, order):
+    """Run records arrive as three files, also late ones; the job restarts after each."""
     root = sf0001
     runs = pq.read_table(table_path(root, "scan_runs")).sort_by("run_id")
+    parts = [runs.slice(0, 3), runs.slice(3, 4), runs.slice(7)]
     incoming = local_path(new_work_dir(spark, "incoming-runs"))
     os.makedirs(incoming)
     out = new_work_dir(spark, "feed")
-    for i, (lo, hi) in enumerate([(0, 3), (3, 7), (7, runs.num_rows)]):
-        pq.write_table(runs.slice(lo, hi - lo), os.path.join(incoming, f"runs-{i}.parquet"))
+    for i in order:
+        pq.write_table(parts[i], os.path.join(incoming, f"runs-{i}.parquet"))
         result = runner(spark, root, incoming, out)
     assert_same_rows(result, root, sql)
     again = runner(spark, root, incoming, out)
