@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from shelfwise.sources.envelopes import ASSORTMENT_ROW_SCHEMA
+from shelfwise.sources.envelopes import ASSORTMENT_ROW_SCHEMA, FOLDER_ROW_SCHEMA, STOCK_ROW_SCHEMA
 
 SOURCE_NAME = "inventory_pages"
 RAW_SCHEMA = "page_offset BIGINT, page_index INT, pos BIGINT, row STRING"
@@ -203,6 +203,28 @@ def scan_collection(spark: SparkSession, url: str, row_schema: str = ASSORTMENT_
         "page_offset", "page_index", "pos", "r.*")
 
 
+def assortment_filter(in_stock: bool = False, folder_href: str | None = None) -> str:
+    """The ``query`` option that asks the service only for items in stock, or of one folder."""
+    conditions = ["stockMode=positiveOnly"] * in_stock + ([f"productFolder={folder_href}"] if folder_href else [])
+    return urllib.parse.urlencode({"filter": ";".join(conditions)}) if conditions else ""
+
+
+def scan_assortment(spark: SparkSession, url: str, in_stock: bool = False, folder_href: str | None = None,
+                    **options: str) -> DataFrame:
+    """Read the item collection, filtered by the service where asked."""
+    return scan_collection(spark, url, ASSORTMENT_ROW_SCHEMA, query=assortment_filter(in_stock, folder_href), **options)
+
+
+def scan_stock_report(spark: SparkSession, url: str, **options: str) -> DataFrame:
+    """Read the stock report: one row per stocked item with its folder."""
+    return scan_collection(spark, url, STOCK_ROW_SCHEMA, **options)
+
+
+def scan_folders(spark: SparkSession, url: str, **options: str) -> DataFrame:
+    """Read the product folders."""
+    return scan_collection(spark, url, FOLDER_ROW_SCHEMA, **options)
+
+
 def scan_entities(spark: SparkSession, url: str, entity_type: str, page_size: int = 1000,
                   **options: str) -> DataFrame:
     """Read any entity collection without a schema: one JSON document per row.
