@@ -20,9 +20,12 @@ def groups_of(n: int, links: list[tuple[int, int]]) -> list[int]:
     return group
 
 
-def similarity(a: str, b: str) -> float:
-    count = lambda t: Counter(tuple(t.split()[i:i + 5]) for i in range(max(1, len(t.split()) - 4)))
-    x, y = count(a), count(b)
+def shingles(text: str) -> Counter:
+    words = text.split()
+    return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
+
+
+def similarity(x: Counter, y: Counter) -> float:
     return sum((x & y).values()) / sum((x | y).values())
 
 
@@ -47,7 +50,8 @@ def test_near_duplicates_equal_brute_force(spark):
                     copy[draw.randrange(size)] = draw.choice(words)
                 texts.append(" ".join(copy))
     texts += texts[:5]
-    links = [(i, j) for i in range(len(texts)) for j in range(i) if similarity(texts[i], texts[j]) >= 0.8]
+    counts = [shingles(t) for t in texts]
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if similarity(counts[i], counts[j]) >= 0.8]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
     found = near_duplicates.near_duplicate_groups(docs).orderBy("doc_id").collect()
     assert [r.group_id for r in found] == groups_of(len(texts), links)
@@ -69,7 +73,7 @@ def test_signatures_estimate_similarity():
     raw = np.frombuffer("".join(texts).encode(), dtype=np.uint8)
     cells, owner = near_duplicates.shingle_cells(raw, np.cumsum([len(t) for t in texts]))
     signature = near_duplicates.dart_signatures(cells, owner, 2, 4000)
-    assert abs((signature[0] == signature[1]).mean() - similarity(*texts)) < 0.04
+    assert abs((signature[0] == signature[1]).mean() - similarity(*map(shingles, texts))) < 0.04
 
 
 def test_nearest_lattice_point():
