@@ -89,7 +89,18 @@ def barcode_digits(barcodes: Column) -> Column:
     return F.coalesce(F.array_join(digits, ", "), F.lit(""))
 
 
-def folder_path(folder: Column) -> Column:
-    """Parent path, ``/``, folder name, nulls as ``''`` (a missing folder is ``/``)."""
+def folder_path(folder: Column, mode: str = "full") -> Column:
+    """Path of a folder.
+
+    ``full``: parent path, ``/``, folder name, nulls as ``''`` (a missing
+    folder is ``/``); ``strict``: the same, but null where a part is null;
+    ``leaf``: the folder name only.
+    """
+    if mode == "leaf":
+        return folder.getField("name")
+    if mode == "strict":
+        return F.concat(folder.getField("pathName"), F.lit("/"), folder.getField("name"))
+    if mode != "full":
+        raise ValueError(f"unknown folder path mode {mode!r}")
     return F.concat(F.coalesce(folder.getField("pathName"), F.lit("")), F.lit("/"),
                     F.coalesce(folder.getField("name"), F.lit("")))

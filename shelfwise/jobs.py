@@ -8,10 +8,10 @@ overwrites what it reads.
 
 Command line::
 
-    python -m shelfwise.jobs change-report --tables <dir> --out <dir> [--run <id>]
+    python -m shelfwise.jobs change-report --tables <dir> --out <dir> [--run <id>] [--labels]
     python -m shelfwise.jobs stock-report  --tables <dir> --out <dir> [--run <id>]
     python -m shelfwise.jobs in-stock-report --tables <dir> --out <dir> [--run <id>]
-    python -m shelfwise.jobs catalog-report --tables <dir> --out <dir> [--run <id>]
+    python -m shelfwise.jobs catalog-report --tables <dir> --out <dir> [--run <id>] [--labels]
     python -m shelfwise.jobs folder-export --tables <dir> --out <dir> --folder <id> [--direct-only]
     python -m shelfwise.jobs price-list --tables <dir> --out <dir> --folder <id>
     python -m shelfwise.jobs documents --tables <dir> --out <dir>
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import runs as R
 from shelfwise.operators import stock as ST
-from shelfwise.operators.catalog import catalog_report
+from shelfwise.operators.catalog import catalog_report, labelled
 from shelfwise.operators.diff import label_changes
 from shelfwise.plans.catalog import CHANGE_REPORT_COLUMNS
 from shelfwise.sinks.writers import append_run, export_report, replace_table, write_state
@@ -50,14 +50,15 @@ def _run_and_time(t: Tables, run_id: int | None, require_completed: bool = True)
 
 
 def publish_change_report(spark: SparkSession, tables: str, out: str, run_id: int | None = None,
-                          products_table: str | None = None) -> dict:
+                          products_table: str | None = None, labels: bool = False) -> dict:
     """Label a completed run's catalog report against the stored state and publish it.
 
     Writes the labelled report as ``out/reports/catalog_change_report_<time>``,
     the current rows into ``out/history`` (partition of the run), the
     ``(code, stock)`` state of the current rows as ``out/state/run_id=<run>``,
     and replaces the current-products table (``products_table`` or
-    ``out/current_products``) with the current rows.
+    ``out/current_products``) with the current rows.  With ``labels`` the
+    report's columns carry the labels that its readers know.
     """
     t = Tables(spark, tables)
     run, _ = _run_and_time(t, run_id)
@@ -66,13 +67,13 @@ def publish_change_report(spark: SparkSession, tables: str, out: str, run_id: in
         current.unpersist()
         return {"run_id": run, "published": False}
     _, previous = latest_state_before(spark, f"{out}/state", run)
-    labelled = label_changes(current, previous).select(*CHANGE_REPORT_COLUMNS).cache()
-    report = export_report(labelled, f"{out}/reports", "catalog_change_report", dt.datetime.now())
-    current_rows = labelled.where(F.col("change") != "Disappeared")
+    changes = label_changes(current, previous).select(*CHANGE_REPORT_COLUMNS).cache()
+    report = export_report(labelled(changes) if labels else changes, f"{out}/reports", "catalog_change_report", dt.datetime.now())
+    current_rows = changes.where(F.col("change") != "Disappeared")
     append_run(current_rows, f"{out}/history", run)
     write_state(current.select("code", "stock"), f"{out}/state", run)
     replace_table(current_rows, products_table or f"{out}/current_products")
-    labelled.unpersist()
+    changes.unpersist()
     current.unpersist()
     return {"run_id": run, "published": True, "report": report}
 
@@ -113,12 +114,12 @@ def publish_in_stock_report(spark: SparkSession, tables: str, out: str, run_id:
 
 
 def export_catalog_report(spark: SparkSession, tables: str, out: str, run_id: int | None = None,
-                          fmt: str = "parquet") -> str | None:
-    """Write a run's catalog report as ``catalog_report_<time>``; nothing if empty."""
+                          fmt: str = "parquet", labels: bool = False) -> str | None:
+    """Write a run's catalog report as ``catalog_report_<time>``, with column ``labels`` if asked; nothing if empty."""
     t = Tables(spark, tables)
     run, _ = _run_and_time(t, run_id)
-    return export_report(catalog_report(R.rows_of_run(t.assortment, run)), out, "catalog_report",
-                         dt.datetime.now(), fmt=fmt)
+    report = catalog_report(R.rows_of_run(t.assortment, run))
+    return export_report(labelled(report) if labels else report, out, "catalog_report", dt.datetime.now(), fmt=fmt)
 
 
 def _folder_name(t: Tables, folder_id: str) -> str:
@@ -170,16 +171,17 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--folder")
     p.add_argument("--direct-only", action="store_true")
     p.add_argument("--in-stock", action="store_true")
+    p.add_argument("--labels", action="store_true", help="name report columns by their labels")
     a = p.parse_args(argv)
     spark = build_session("shelfwise-" + a.job)
     if a.job == "change-report":
-        print(publish_change_report(spark, a.tables, a.out, a.run))
+        print(publish_change_report(spark, a.tables, a.out, a.run, labels=a.labels))
     elif a.job == "stock-report":
         print(publish_stock_report(spark, a.tables, a.out, a.run))
     elif a.job == "in-stock-report":
         print(publish_in_stock_report(spark, a.tables, a.out, a.run))
     elif a.job == "catalog-report":
-        print(export_catalog_report(spark, a.tables, a.out, a.run))
+        print(export_catalog_report(spark, a.tables, a.out, a.run, labels=a.labels))
     elif a.job == "folder-export":
         print(export_folder_barcodes(spark, a.tables, a.out, a.folder, not a.direct_only, a.in_stock, a.run))
     elif a.job == "price-list":

@@ -13,11 +13,10 @@ the job, so a partial scan is never published.  Rows are emitted as JSON text
 with their page offset, index and scan position; :func:`scan_collection`
 parses them on the JVM side with a schema.
 
-Transports: ``http(s)://`` URLs use Basic authentication from the environment
-variables named by the ``user_env`` and ``password_env`` options; a folder
-path serves pages saved as ``<folder>/offset=<n>/*`` text files (one envelope
-per file), optionally with ``<folder>/_responses.json`` mapping an offset to
-a list of status codes returned before the page is served.
+Requests use Basic authentication from the environment variables named by the
+``user_env`` and ``password_env`` options.  An address other than ``http(s)://``
+is a folder of saved pages, one envelope per line, on any file system that
+Spark reads; the scans below take either.
 """
 
 from __future__ import annotations
@@ -66,46 +65,6 @@ class HttpTransport:
             return err.code, None, float(retry_after) if retry_after else None
 
 
-class FolderTransport:
-    """Pages saved under ``<folder>/offset=<n>/``; scripted responses for tests."""
-
-    def __init__(self, options: dict[str, str]):
-        self.folder = options["url"].rstrip("/")
-        if self.folder.startswith("file:"):
-            self.folder = urllib.parse.urlparse(self.folder).path
-        if not os.path.isdir(self.folder):
-            raise FileNotFoundError(f"no page folder {self.folder}")
-        script = os.path.join(self.folder, "_responses.json")
-        self.responses = {}
-        if os.path.exists(script):
-            with open(script, encoding="utf-8") as fh:
-                self.responses = {int(k): v for k, v in json.load(fh).items()}
-
-    def get(self, offset: int, limit: int, attempt: int) -> tuple[int, dict | None, float | None]:
-        scripted = self.responses.get(offset, [])
-        if attempt < len(scripted):
-            code = int(scripted[attempt])
-            return code, None, 0.01 if code == 429 else None
-        page_dir = os.path.join(self.folder, f"offset={offset}")
-        if not os.path.isdir(page_dir):
-            return 200, {"meta": {"offset": offset, "limit": limit}, "rows": []}, None
-        for name in sorted(os.listdir(page_dir)):
-            if name.startswith((".", "_")):
-                continue
-            with open(os.path.join(page_dir, name), encoding="utf-8") as fh:
-                text = fh.read().strip()
-            if text:
-                return 200, json.loads(text.splitlines()[0]), None
-        return 200, {"meta": {"offset": offset, "limit": limit}, "rows": []}, None
-
-
-def make_transport(options: dict[str, str]):
-    url = options.get("url", "")
-    if url.startswith(("http://", "https://")):
-        return HttpTransport(options)
-    return FolderTransport(options)
-
-
 def fetch_page(transport, offset: int, limit: int, retries: int, backoff: float) -> dict:
     """One page, retried; raises :class:`PageFailed` when it cannot be read."""
     last = None
@@ -143,7 +102,7 @@ class PagedReader(DataSourceReader):
         self.max_partitions = int(self.options.get("partitions", "5"))
 
     def partitions(self):
-        first = fetch_page(make_transport(self.options), 0, self.page_size, self.retries, self.backoff)
+        first = fetch_page(HttpTransport(self.options), 0, self.page_size, self.retries, self.backoff)
         got = len(first.get("rows") or [])
         size = int((first.get("meta") or {}).get("size") or got)
         # A service may return shorter pages than it is asked for.
@@ -160,7 +119,7 @@ class PagedReader(DataSourceReader):
         return out
 
     def read(self, partition: PageRange):
-        transport = make_transport(self.options)
+        transport = HttpTransport(self.options)
         offset = partition.start
         while offset < partition.end or partition.last:
             page = fetch_page(transport, offset, partition.step, self.retries, self.backoff)
@@ -192,14 +151,29 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(PagedCollectionSource)
 
 
+def saved_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows of saved pages; fails when the pages hold fewer rows than the collection they name."""
+    pages = spark.read.schema("meta STRUCT<size: BIGINT, offset: BIGINT>, rows ARRAY<STRING>").json(folder)
+    found = pages.agg(F.max("meta.size").alias("size"), F.coalesce(F.sum(F.size("rows")), F.lit(0)).alias("rows")).first()
+    if found.rows < (found.size or 0):
+        raise PageFailed(f"saved pages hold {found.rows} of {found.size} rows: {folder}")
+    return (pages.select(F.col("meta.offset").alias("page_offset"), F.posexplode("rows").alias("page_index", "row"))
+            .select("page_offset", "page_index", (F.col("page_offset") + F.col("page_index")).alias("pos"), "row"))
+
+
+def raw_rows(spark: SparkSession, url: str, page_size: int, options: dict[str, str]) -> DataFrame:
+    """Rows of a collection as JSON text with their page offset, index and scan position."""
+    if not url.startswith(("http://", "https://")):
+        return saved_rows(spark, url)
+    register(spark)
+    return (spark.read.format(SOURCE_NAME).option("url", url).option("page_size", str(page_size))
+            .options(**{k: str(v) for k, v in options.items()}).load())
+
+
 def scan_collection(spark: SparkSession, url: str, row_schema: str = ASSORTMENT_ROW_SCHEMA,
                     page_size: int = 1000, **options: str) -> DataFrame:
     """Read a paged collection: ``pos``, page offset and index, and the typed row fields."""
-    register(spark)
-    raw = (spark.read.format(SOURCE_NAME).option("url", url).option("page_size", str(page_size))
-           .options(**{k: str(v) for k, v in options.items()}).load())
-    return raw.select("page_offset", "page_index", "pos",
-                      F.from_json("row", row_schema).alias("r")).select(
+    return raw_rows(spark, url, page_size, options).select("page_offset", "page_index", "pos", F.from_json("row", row_schema).alias("r")).select(
         "page_offset", "page_index", "pos", "r.*")
 
 
@@ -232,10 +206,7 @@ def scan_entities(spark: SparkSession, url: str, entity_type: str, page_size: in
     Columns ``entity_type``, ``pos`` and ``body`` match the landed raw entity
     rows, so the document operators apply unchanged.
     """
-    register(spark)
-    raw = (spark.read.format(SOURCE_NAME).option("url", url).option("page_size", str(page_size))
-           .options(**{k: str(v) for k, v in options.items()}).load())
-    return raw.select(F.lit(entity_type).alias("entity_type"), "pos", F.col("row").alias("body"))
+    return raw_rows(spark, url, page_size, options).select(F.lit(entity_type).alias("entity_type"), "pos", F.col("row").alias("body"))
 
 
 def check_complete(scan: DataFrame, expected_size: int) -> None:

@@ -159,3 +159,10 @@ def test_label_changes_properties(spark, cur_rows, prev_rows):
             assert any(a != b for a, b in pairs)
     if len({c for c, _ in cur_rows}) == len(cur_rows) and all(c is not None for c, _ in cur_rows):
         assert {r.change for r in label_changes(cur, cur).collect()} <= {""}
+
+
+def test_folder_path_modes(spark):
+    from shelfwise.functions.items import folder_path
+    folders = spark.createDataFrame([(("Light", "Home"),), (("Tools", None),), (None,)], "f STRUCT<name: STRING, pathName: STRING>")
+    found = folders.select(*[folder_path(F.col("f"), m) for m in ("full", "leaf", "strict")]).collect()
+    assert [tuple(r) for r in found] == [("Home/Light", "Light", "Home/Light"), ("/Tools", "Tools", None), ("/", None, None)]

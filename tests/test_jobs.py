@@ -91,3 +91,11 @@ def test_documents_quarantine(spark, odd, scratch):
     docs = spark.read.parquet(out["documents"])
     assert quarantine.count() > 0
     assert docs.join(quarantine, ["entity_type", "pos"]).isEmpty()
+
+
+def test_exports_carry_labels_if_asked(spark, sf0001, scratch):
+    path = J.export_catalog_report(spark, sf0001, scratch, labels=True)
+    plain = C.run_catalog_report(spark, sf0001)
+    report = spark.read.parquet(path)
+    assert report.columns[:5] == ["Путь", "Наименование", "Категория", "Код товара", "Порядковый номер"]
+    assert report.count() == plain.count()

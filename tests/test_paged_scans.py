@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 
-from shelfwise.sources.paged import assortment_filter, scan_folders, scan_stock_report
+import pytest
+
+from shelfwise.sources.paged import PageFailed, assortment_filter, fetch_page, scan_folders, scan_stock_report
 
 
 def save_page(folder, rows):
     page = folder / "offset=0"
     page.mkdir(parents=True)
-    (page / "page.json").write_text(json.dumps({"meta": {"size": len(rows)}, "rows": rows}), encoding="utf-8")
+    (page / "page.json").write_text(json.dumps({"meta": {"size": len(rows), "offset": 0}, "rows": rows}), encoding="utf-8")
     return str(folder)
 
 
@@ -24,6 +26,34 @@ def test_stock_report_and_folders(spark, tmp_path):
     assert scan_folders(spark, folders).select("id", "productFolder.meta.href").first() == ("b", "https://host/a")
 
 
+def test_missing_saved_pages_fail(spark, tmp_path):
+    (tmp_path / "page.json").write_text('{"meta": {"size": 3, "offset": 0}, "rows": [{"name": "Lamp"}]}', encoding="utf-8")
+    with pytest.raises(PageFailed, match="1 of 3 rows"):
+        scan_stock_report(spark, str(tmp_path))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        scan_stock_report(spark, str(tmp_path / "none"))
+
+
+class Answers:
+    """Stands in for a service that answers with the given status codes, then with a page."""
+
+    def __init__(self, *codes):
+        self.codes = codes
+
+    def get(self, offset, limit, attempt):
+        if attempt < len(self.codes):
+            return self.codes[attempt], None, 0.0
+        return 200, {"rows": [offset]}, None
+
+
+def test_pages_are_retried():
+    assert fetch_page(Answers(429, 500), 7, 1000, retries=2, backoff=0.0) == {"rows": [7]}
+    with pytest.raises(PageFailed, match="after 3 tries"):
+        fetch_page(Answers(500, 500, 500), 0, 1000, retries=2, backoff=0.0)
+    with pytest.raises(PageFailed, match="authentication"):
+        fetch_page(Answers(401), 0, 1000, retries=2, backoff=0.0)
+
+
 def test_item_filters():
     assert assortment_filter() == ""
     assert assortment_filter(in_stock=True) == "filter=stockMode%3DpositiveOnly"
