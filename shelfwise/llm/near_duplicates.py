@@ -33,6 +33,7 @@ BANDS = 25
 BAND_ROWS = 5  # a pair of similarity 0.8 shares a band with probability 0.9999
 
 CHUNK_BYTES = 1 << 18  # texts are hashed in groups of about this size
+THROWS = 1 << 13  # darts thrown at once when few cells are left, as those of short texts need many each
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -113,14 +114,18 @@ def dart_signatures(cells: np.ndarray, owner: np.ndarray, texts: int, size: int)
         at = np.flatnonzero(open_[owner])
         source, who, time = cells[at], owner[at], np.zeros(len(at))
         thrown: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        k = 0
+        k = 1
         while len(source):
-            k += 1
-            dart = mix(source + step(k))
-            time = time - np.log(((dart >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / size
-            on = time < horizon[who]
-            source, who, time, dart = source[on], who[on], time[on], mix(dart[on])
-            thrown.append((who * size + (dart % np.uint64(size)).astype(np.int64), time, dart))
+            width = max(1, THROWS // len(source))
+            seed = mix(source[:, None] + np.arange(k, k + width, dtype=np.uint64) * MULTIPLIER)
+            wait = -np.log(((seed >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / size
+            times = np.cumsum(np.column_stack((time, wait)), axis=1)[:, 1:]
+            on = times < horizon[who][:, None]
+            dart = mix(seed[on])
+            thrown.append((np.repeat(who, on.sum(1)) * size + (dart % np.uint64(size)).astype(np.int64), times[on], dart))
+            more = on[:, -1]
+            source, who, time = source[more], who[more], times[more, -1]
+            k += width
         slot, when, dart = (np.concatenate(x) for x in zip(*thrown, strict=True))
         order = np.argsort(-when, kind="stable")
         found = np.zeros(texts * size, dtype=np.uint64)
