@@ -7,11 +7,13 @@ coordinate keeps its earliest dart.  Two documents agree in a coordinate with
 a probability equal to their weighted Jaccard similarity, and a document needs
 about as many darts as the signature has coordinates, whatever its length.
 
-Documents that agree in all coordinates of a band are candidates.  Within a
-band's bucket each member is paired with the bucket's smallest and largest
-member only, so a bucket of any size gives twice as many pairs as members.
-The exact similarity of the pairs decides, first along one pair per document
-and then along those that still lead from one group to another.
+Documents that agree in all coordinates of a band are candidates, and the exact
+similarity of two candidates decides.  Most groups are found by pairing each
+member of a band's bucket with the bucket's smallest and largest member: first
+along one pair per document, then along those that still lead from one group
+to another.  Where the other members of a bucket are then in different groups,
+as in a family of documents with a long passage in common, all of them are
+compared, block by block, and only the links that connect them are returned.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,9 @@ BAND_ROWS = 5  # a pair of similarity 0.8 shares a band with probability 0.9999
 
 CHUNK_BYTES = 1 << 18  # texts are hashed in groups of about this size
 THROWS = 1 << 13  # darts thrown at once when few cells are left, as those of short texts need many each
+BLOCK = 1 << 18  # cells of a bucket's documents that are compared at once
+DOCUMENT = 256  # a document fills as much of a block as its cells and these, which bounds the number of short ones
+COLUMNS = 1 << 12  # different cells counted by one matrix product
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -181,6 +187,72 @@ def _similar(pairs: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
             .where(common >= threshold * (F.size("cells_a") + F.size("cells_b") - common)).select("a", "b"))
 
 
+def common_cells(cells: np.ndarray, owner: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many different cells each document of ``left`` has in common with each of ``right``."""
+    held = np.unique(cells.astype(np.int64) << 32 | owner)
+    column = np.cumsum(np.diff(held >> 32, prepend=held[:1] >> 32) != 0)
+    shared = np.bincount(column)[column] > 1
+    who, column = (held & 0xFFFFFFFF)[shared], np.unique(column[shared], return_inverse=True)[1]
+    common = np.zeros((len(left), len(right)), dtype=np.float32)
+    for at in range(0, column[-1] + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, (at, at + COLUMNS))
+        has = np.zeros((max(left.max(), right.max()) + 1, column[b - 1] + 1 - at), dtype=np.float32)
+        has[who[a:b], column[a:b] - at] = 1
+        common += has[left] @ has[right].T
+    return common.astype(np.float64)
+
+
+def connecting_links(unit: pa.Table, threshold: float) -> pa.Table:
+    """Links (a, b) that connect the similar documents of different groups in two blocks of a bucket, or in one."""
+    node, group, low, high = (unit.column(c).to_numpy() for c in ("node", "group", "in_low", "in_high"))
+    size = pc.list_value_length(unit.column("cells")).to_numpy()
+    left, right = np.flatnonzero(low), np.flatnonzero(high)
+    root = np.arange(len(node))
+    i = j = root[:0]
+    if len(left) and len(right):
+        cells = pc.list_flatten(unit.column("cells")).to_numpy()
+        common = common_cells(cells, np.repeat(root, size), left, right)
+        near = common >= threshold * (size[left][:, None] + size[right] - common)
+        i, j = np.nonzero(near & (group[left][:, None] != group[right]))
+        i, j = left[i], right[j]
+    while (root[i] != root[j]).any():
+        new = root.copy()
+        np.minimum.at(new, i, root[j])
+        np.minimum.at(new, j, root[i])
+        root = new[new]
+    found = np.flatnonzero(root != np.arange(len(node)))
+    return pa.table({"a": node[found], "b": node[root[found]]})
+
+
+def _links_within_buckets(members: DataFrame, ends: DataFrame, groups: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
+    """Links between members of a bucket that are in different groups, other than its smallest and largest member.
+
+    The documents of a bucket are dealt to blocks, those of a large group to
+    blocks of their own, which are not compared with each other.
+    """
+    bucket = ["band", "key"]
+    inner = materialize(
+        members.join(ends.where("n > 3").select(*bucket, "low", "high"), bucket).where("node <> low AND node <> high")
+        .join(groups, "node", "left").select("node", *bucket, "weight", F.coalesce("component", "node").alias("group")), "buckets")
+    blocks = (inner.groupBy(*bucket, "group").agg(F.sum("weight").alias("weight"))
+              .groupBy(*bucket, F.when(F.col("weight") >= BLOCK, F.col("group")).otherwise(-1).alias("owner"))
+              .agg(F.count(F.lit(1)).alias("groups"), F.ceil(F.sum("weight") / BLOCK).alias("n"))
+              .groupBy(*bucket).agg(F.sum("groups").alias("groups"), F.map_from_entries(F.collect_list(F.struct("owner", "n"))).alias("blocks"))
+              .where("groups > 1").drop("groups"))
+    every = F.flatten(F.transform(F.map_entries("blocks"), lambda o: F.transform(
+        F.sequence(F.lit(0).cast("bigint"), o["value"] - 1), lambda k: F.struct(o["key"].alias("owner"), k.alias("k")))))
+    owner = F.when(F.map_contains_key("blocks", F.col("group")), F.col("group")).otherwise(F.lit(-1).cast("bigint"))
+    own = F.struct("owner", F.pmod(F.xxhash64("node"), F.try_element_at("blocks", F.col("owner"))).alias("k"))
+    # A merge join can be split where a bucket is large.
+    units = (inner.join(blocks.hint("merge"), bucket).withColumn("owner", owner).withColumn("own", own)
+             .withColumn("other", F.explode(F.filter(every, lambda o: (o["owner"] == -1) | (o["owner"] != F.col("owner")))))
+             .select("node", "group", *bucket, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own"))
+    return (units.join(cells.select("node", "cells"), "node")
+            .select(*bucket, "low", "high", "node", "group", (F.col("own") == F.col("low")).alias("in_low"),
+                    (F.col("own") == F.col("high")).alias("in_high"), "cells")
+            .groupBy(*bucket, "low", "high").applyInArrow(lambda unit: connecting_links(unit, threshold), "a BIGINT, b BIGINT"))
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """(doc_id, text_key, group_id, kept) for each document with at least one word.
 
@@ -196,8 +268,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = MIN_SIMILARITY) ->
     nodes = materialize(rows.groupBy("text_key").agg(F.min("row").alias("node")), "texts")
     sketches = rows.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "left_semi")
 
-    members = materialize(sketches.select("node", F.posexplode("bands").alias("band", "key")), "bands")
-    ends = (members.groupBy("band", "key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    members = materialize(sketches.select(
+        "node", (F.size("cells") + DOCUMENT).alias("weight"), F.posexplode("bands").alias("band", "key")), "bands")
+    ends = (members.groupBy("band", "key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("n"))
             .where("low < high"))
     met = members.join(ends, ["band", "key"])
     pairs = materialize(
@@ -209,8 +282,12 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = MIN_SIMILARITY) ->
     apart = (pairs.join(group("a"), "a", "left").join(group("b"), "b", "left")
              .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
     links = first.union(materialize(_similar(apart, sketches, threshold), "links"))
+    reached = materialize(connected_components(links), "groups")
+    rest = materialize(_links_within_buckets(members, ends, reached, sketches, threshold), "links")
+    if not rest.isEmpty():
+        reached = connected_components(links.union(rest))
     groups = materialize(
-        nodes.join(connected_components(links), "node", "left")
+        nodes.join(reached, "node", "left")
         .select("text_key", F.coalesce("component", "node").alias("component")), "groups")
     placed = rows.select("doc_id", "text_key", "row").join(groups, "text_key")
     # Written before the join, so that adaptive execution can split a large group there.

@@ -76,6 +76,31 @@ def test_signatures_estimate_similarity():
     assert abs((signature[0] == signature[1]).mean() - similarity(*map(shingles, texts))) < 0.04
 
 
+def test_near_duplicates_within_a_family_with_a_shared_template(spark):
+    # Made-up texts: all of them are about 0.7 alike, and two of each three are near duplicates.
+    draw = random.Random(9)
+    template = [f"w{i}" for i in range(404)]
+
+    def edited(words: list[str], edits: int) -> list[str]:
+        copy = list(words)
+        for at in draw.sample(range(len(words)), edits):
+            copy[at] = f"x{draw.random()}"
+        return copy
+
+    texts = []
+    for _ in range(80):
+        one = edited(template, 6)
+        texts += [one, edited(one, 7), edited(template, 6)]
+    draw.shuffle(texts)
+    texts = [" ".join(t) for t in texts]
+    counts = [shingles(t) for t in texts]
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if similarity(counts[i], counts[j]) >= near_duplicates.MIN_SIMILARITY]
+    assert len(links) >= 60
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    found = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == groups_of(len(texts), links)
+
+
 def test_nearest_lattice_point():
     x = np.random.default_rng(2).normal(size=(200, 8)) * 2
     points = nearest_point(x)
