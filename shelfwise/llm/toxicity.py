@@ -3,8 +3,9 @@
 Insults are often disguised: letters replaced by look-alike digits and signs
 ("m0r0n"), spread out ("i d i o t") or repeated ("looooser").  Each suspicious
 word becomes a lattice of the letters it may stand for, and the most likely
-path under a character trigram model of the corpus restores the word.  A
-logistic regression over the restored words of labelled documents, and their
+path under a character trigram model of the corpus restores the word.  Spread
+letters may hold several words; the known insults among them are found by a
+search that weighs each against other words in its place.  A logistic regression over the restored words of labelled documents, and their
 beginnings, then scores every document.
 
 The trigram counts are summed over all documents; their table has at most
@@ -31,6 +32,7 @@ MAX_TRAINING_DOCS = 20_000
 MAX_TERMS = 300
 MIN_TERM_DOCS = 4
 MIN_CHI_SQUARE = 30.0
+TERM_COST = 9.0  # negative log probability that the next of several spread words is a certain known one
 STEMS = range(3, 8)  # lengths of word beginnings; inflected insults share them
 THRESHOLD = 0.5
 
@@ -162,11 +164,72 @@ class Restorer:
             found.update(self.decode(w) for w in plain if len(w) <= 4 * MAX_WORD and REPEATED.search(w))
         for spread in SPACED.finditer(lower):
             letters = spread[0].replace(spread[1], "")
-            if not letters.isdigit():
-                found.add(self.decode(letters[:4 * MAX_WORD]))
+            if not letters.isdigit() and len(letters) <= 4 * MAX_WORD:
+                found.add(self.decode(letters))
         return plain | {squeeze(w) for w in found}
 
 
+@dataclass
+class SpreadTerms:
+    """Finds known words and beginnings (``stem-``) in spread letters, which do not show where words end.
+
+    A Viterbi search explains all letters of a run, either one by one under the
+    character model, with a word boundary wherever it is likely, or by a known term.
+    """
+
+    costs: np.ndarray
+    terms: list[str]
+
+    def __post_init__(self) -> None:
+        signs = lambda ch: re.escape(ch + "".join(sign for sign, letters in LOOK_ALIKES.items() if ch in letters))
+        self.patterns = [(t, re.compile(f"(?=({''.join(f'[{signs(ch)}]+' for ch in squeeze(t.rstrip('-')))}))"))
+                         for t in self.terms if t.rstrip("-").isascii() and t.rstrip("-").isalpha()]
+
+    def find(self, text: str) -> set[str]:
+        """The terms among the spread letters of a text."""
+        found: set[str] = set()
+        for spread in SPACED.finditer(text.lower()):
+            letters = spread[0].replace(spread[1], "")
+            if not letters.isdigit():
+                found |= self.search(letters)
+        return found
+
+    def search(self, letters: str) -> set[str]:
+        """The terms on the likeliest path through a run of letters."""
+        places: dict[int, list[tuple[int, str]]] = {}
+        for term, pattern in self.patterns:
+            for match in pattern.finditer(letters):
+                places.setdefault(match.start(), []).append((match.end(1), term))
+        if not places:
+            return set()
+        # By position, then by the last two classes: the cost and the terms so far, as a linked list.
+        ahead: dict[int, dict[tuple[int, int], tuple[float, tuple | None]]] = {0: {(0, 0): (0.0, None)}}
+
+        def reach(at: int, state: tuple[int, int], cost: float, path: tuple | None) -> None:
+            states = ahead.setdefault(at, {})
+            if state not in states or cost < states[state][0]:
+                states[state] = (cost, path)
+
+        for at, sign in enumerate(letters):
+            for (p, q), (cost, path) in list(ahead.get(at, {}).items()):
+                if q:
+                    reach(at, (q, 0), cost + self.costs[p, q, 0], path)
+            for (p, q), (cost, path) in ahead.pop(at, {}).items():
+                for ch in sign if sign.isalpha() else LOOK_ALIKES[sign]:
+                    c = ord(ch) - 96
+                    reach(at + 1, (q, c), cost + self.costs[p, q, c], path)
+                for end, term in places.get(at, []) if not q else []:
+                    last = [ord(ch) - 96 for ch in term.rstrip("-")[-2:]]
+                    reach(end, (last[0], last[1]) if term.endswith("-") else (last[-1], 0), cost + TERM_COST, (path, term))
+        path = min(((cost + (self.costs[p, q, 0] if q else 0.0), path) for (p, q), (cost, path) in ahead[len(letters)].items()),
+                   key=lambda x: x[0])[1]
+        found = set()
+        while path:
+            path, term = path
+            found.add(term)
+        return found
+
+
 def traits(word: str) -> list[str]:
     """What the regression may know a word by: the word, or a beginning such as ``stem-``."""
     return [word] + [word[:k] + "-" for k in STEMS if len(word) > k]
@@ -192,6 +255,7 @@ class ToxicityModel:
     def scorer(self):
         """A function from a text to its probability of being toxic."""
         restorer = Restorer(self.costs)
+        spread = SpreadTerms(self.costs, sorted(t for t in self.weights if len(t) > 2))
         squeezed = {squeeze(w): w for w in self.weights}
         known: dict[str, tuple[str, ...]] = {}
 
@@ -204,7 +268,7 @@ class ToxicityModel:
 
         def score(text: str | None) -> float:
             terms: set[str] = set()
-            for word in restorer.words(text or ""):
+            for word in restorer.words(text or "") | spread.find(text or ""):
                 terms.update(known[word] if word in known else terms_of(word))
             z = self.bias + (self.any_weight + sum(self.weights[t] for t in sorted(terms)) if terms else 0.0)
             return float(1 / (1 + np.exp(-z)))

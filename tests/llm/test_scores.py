@@ -31,6 +31,16 @@ def test_disguised_insults_are_restored(model):
         assert word in words(text), text
 
 
+def test_insults_among_other_spread_words_count_as_written_plainly(model):
+    score = model.scorer()
+    # Made-up insults.
+    for plain, spread in [("you are a moron", "you are a m o r o n"), ("a stupid man", "a s t u p i d man"),
+                          ("what a loser you are", "w h a t a l o s e r y o u a r e"),
+                          ("the train is late again " * 9 + "you stupid idiot", " ".join("thetrainislateagain" * 9 + "youstupididiot"))]:
+        assert score(spread) == pytest.approx(score(plain)) and score(spread) > 5 * score(""), spread
+    assert score("c l a s s") == score("class")
+
+
 def test_toxicity_of_held_out_documents(spark, large, model):
     docs = read_table(spark, large, "documents").where(toxicity.held_out())
     rows = toxicity.score_toxicity(docs, model).join(read_table(spark, large, "labels"), "doc_id").select("score", "toxic").toPandas()
