@@ -4,8 +4,9 @@ The service lists a collection with ``limit``/``offset`` pages of up to 1,000
 rows, each wrapped in an envelope whose ``meta.size`` gives the collection
 size.  The reader asks for the first page on the driver to learn the size,
 plans page ranges as input partitions, and reads them on executors.  The last
-partition reads on past the planned end until a short page, in case the
-collection grew during the scan.
+partition reads on past the planned end until an empty page, in case the
+collection grew during the scan.  Any page may be shorter than asked for; the
+next one begins where its rows end.
 
 Each page is retried on network errors and server errors with exponential
 backoff; a 429 waits for ``Retry-After``.  A 401 or an exhausted page fails
@@ -126,11 +127,13 @@ class PagedReader(DataSourceReader):
             rows = page.get("rows") or []
             if not rows and offset < partition.size:
                 raise PageFailed(f"no rows at offset {offset} of {partition.size}")
+            if not rows:
+                break
+            if not partition.last:  # the rest belongs to the next range
+                rows = rows[:partition.end - offset]
             for i, row in enumerate(rows):
                 yield (offset, i, offset + i, json.dumps(row, ensure_ascii=False))
-            if partition.last and offset + partition.step >= partition.end and len(rows) < partition.step:
-                break
-            offset += partition.step
+            offset += len(rows)
 
 
 class PagedCollectionSource(DataSource):

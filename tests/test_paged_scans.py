@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from shelfwise.sources.paged import PageFailed, assortment_filter, fetch_page, scan_folders, scan_stock_report
+from shelfwise.sources.paged import PagedReader, PageFailed, assortment_filter, fetch_page, scan_folders, scan_stock_report
 
 
 def save_page(folder, rows):
@@ -54,6 +54,26 @@ def test_pages_are_retried():
         fetch_page(Answers(401), 0, 1000, retries=2, backoff=0.0)
 
 
+class UnevenPages:
+    """Stands in for a service of 95 rows whose pages are of different lengths."""
+
+    def __init__(self, options):
+        pass
+
+    def get(self, offset, limit, attempt):
+        stop = min(95, offset + (limit if offset % 20 == 0 else 3))
+        if offset == 40:
+            stop = 47
+        return 200, {"meta": {"size": 95}, "rows": list(range(offset, stop))}, None
+
+
+def test_short_pages_within_a_range_lose_no_rows(monkeypatch):
+    monkeypatch.setattr("shelfwise.sources.paged.HttpTransport", UnevenPages)
+    reader = PagedReader({"page_size": "10", "partitions": "3"})
+    rows = [row for part in reader.partitions() for row in reader.read(part)]
+    assert [pos for _, _, pos, _ in rows] == list(range(95)) == [int(row) for *_, row in rows]
+
+
 def test_item_filters():
     assert assortment_filter() == ""
     assert assortment_filter(in_stock=True) == "filter=stockMode%3DpositiveOnly"
