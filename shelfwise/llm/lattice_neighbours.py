@@ -143,8 +143,11 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
 
     Vectors link with others of the same label and length.  Null labels and
     vectors that are null, zero or hold null or non-finite parts link with
-    nothing.  Repeated rows are vectors of their own.
+    nothing.  Repeated rows are vectors of their own.  The cells are fitted to
+    ``MIN_COSINE`` and would miss pairs below it, so a lower ``min_cosine`` is refused.
     """
+    if not min_cosine >= MIN_COSINE:
+        raise ValueError(f"min_cosine must be at least {MIN_COSINE}, not {min_cosine}")
     fine = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
     usable = (F.col("label").isNotNull() & F.forall("embedding", fine)
               & F.exists("embedding", lambda v: v != 0))

@@ -259,8 +259,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = MIN_SIMILARITY) ->
     ``group_id`` is the smallest ``doc_id`` of the group, ``text_key`` the MD5
     of the text.  ``kept`` marks one row of each group.  Documents whose text
     is null or without words are left out: they duplicate nothing.  Repeated
-    rows are copies of each other.
+    rows are copies of each other.  The bands are fitted to ``MIN_SIMILARITY``
+    and would miss pairs below it, so a lower ``threshold`` is refused.
     """
+    if not threshold >= MIN_SIMILARITY:
+        raise ValueError(f"threshold must be at least {MIN_SIMILARITY}, not {threshold}")
     texts = docs.select("doc_id", F.md5("text").alias("text_key"), F.col("text").cast("string")).where("text IS NOT NULL")
     rows = materialize(
         texts.mapInArrow(_sketches, "doc_id BIGINT, text_key STRING, bands ARRAY<BIGINT>, cells ARRAY<INT>")

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from shelfwise.llm import near_duplicates
 from shelfwise.llm.components import connected_components
@@ -101,6 +102,13 @@ def test_near_duplicates_within_a_family_with_a_shared_template(spark):
     assert [found[i] for i in range(len(texts))] == groups_of(len(texts), links)
 
 
+def test_thresholds_that_would_miss_pairs_are_refused(spark):
+    with pytest.raises(ValueError, match="at least 0.8"):
+        near_duplicates.near_duplicate_groups(spark.createDataFrame([(1, "a b")], "doc_id BIGINT, text STRING"), 0.6)
+    with pytest.raises(ValueError, match="at least 0.98"):
+        similar_vectors(spark.createDataFrame([(1, [1.0], 1)], "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT"), 0.9)
+
+
 def test_nearest_lattice_point():
     x = np.random.default_rng(2).normal(size=(200, 8)) * 2
     points = nearest_point(x)
