@@ -14,6 +14,7 @@ Command line::
     python -m shelfwise.jobs catalog-report --tables <dir> --out <dir> [--run <id>] [--labels]
     python -m shelfwise.jobs folder-export --tables <dir> --out <dir> --folder <id> [--direct-only]
     python -m shelfwise.jobs price-list --tables <dir> --out <dir> --folder <id>
+    python -m shelfwise.jobs price-lists --tables <dir> --out <dir>
     python -m shelfwise.jobs documents --tables <dir> --out <dir>
 """
 
@@ -30,7 +31,7 @@ from shelfwise.operators import stock as ST
 from shelfwise.operators.catalog import catalog_report, labelled
 from shelfwise.operators.diff import label_changes
 from shelfwise.plans.catalog import CHANGE_REPORT_COLUMNS
-from shelfwise.sinks.writers import append_run, export_report, replace_table, write_state
+from shelfwise.sinks.writers import CSV_TEXT_OPTIONS, append_run, export_report, output_name, replace_table, write_state
 from shelfwise.sources.state import latest_state_before
 from shelfwise.sources.tables import Tables
 
@@ -57,7 +58,8 @@ def publish_change_report(spark: SparkSession, tables: str, out: str, run_id: in
     the current rows into ``out/history`` (partition of the run), the
     ``(code, stock)`` state of the current rows as ``out/state/run_id=<run>``,
     and replaces the current-products table (``products_table`` or
-    ``out/current_products``) with the current rows.  With ``labels`` the
+    ``out/current_products``) with the current rows, unless a later run did so
+    before.  With ``labels`` the
     report's columns carry the labels that its readers know.
     """
     t = Tables(spark, tables)
@@ -72,7 +74,7 @@ def publish_change_report(spark: SparkSession, tables: str, out: str, run_id: in
     current_rows = changes.where(F.col("change") != "Disappeared")
     append_run(current_rows, f"{out}/history", run)
     write_state(current.select("code", "stock"), f"{out}/state", run)
-    replace_table(current_rows, products_table or f"{out}/current_products")
+    replace_table(current_rows, products_table or f"{out}/current_products", run)
     changes.unpersist()
     current.unpersist()
     return {"run_id": run, "published": True, "report": report}
@@ -148,6 +150,27 @@ def export_folder_price_list(spark: SparkSession, tables: str, out: str, folder_
                          _folder_name(t, folder_id), dt.datetime.now(), fmt=fmt)
 
 
+def export_all_price_lists(spark: SparkSession, tables: str, out: str, run_id: int | None = None) -> str | None:
+    """Write the price lists of all folders as ``folder_id=<id>/list=<folder name>_<yyyy-MM-dd_HH-mm-ss>`` in one pass.
+
+    Folders of equal names lie apart by their ids.  Returns ``out``, or None
+    when no folder has items in stock.
+    """
+    from shelfwise.operators.hierarchy import folder_nodes
+    from shelfwise.plans.folders import folder_price_lists_all
+    t = Tables(spark, tables)
+    run, _ = _run_and_time(t, run_id)
+    stamp = output_name("", dt.datetime.now())
+    label = F.concat(F.translate(F.trim(F.coalesce("name", "id")), "/", "_"), F.lit("_" + stamp)).alias("list")
+    lists = folder_price_lists_all(spark, tables, run).join(folder_nodes(t.folders).select(F.col("id").alias("folder_id"), label), "folder_id")
+    if lists.isEmpty():
+        return None
+    # Dealt by range, so a folder's list comes in few files and a long one in several.
+    (lists.repartitionByRange("folder_id", "row_no").sortWithinPartitions("folder_id", "row_no")
+     .write.mode("append").partitionBy("folder_id", "list").options(**CSV_TEXT_OPTIONS).csv(out))
+    return out
+
+
 def land_documents(spark: SparkSession, tables: str, out: str) -> dict:
     """Parse raw documents into ``out/documents``; bodies that are not JSON objects
     go with their entity type and position to ``out/quarantine``."""
@@ -164,7 +187,7 @@ def main(argv: list[str] | None = None) -> None:
     from shelfwise.session import build_session
     p = argparse.ArgumentParser(prog="shelfwise.jobs")
     p.add_argument("job", choices=["change-report", "stock-report", "in-stock-report", "catalog-report",
-                                   "folder-export", "price-list", "documents"])
+                                   "folder-export", "price-list", "price-lists", "documents"])
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--run", type=int)
@@ -186,6 +209,8 @@ def main(argv: list[str] | None = None) -> None:
         print(export_folder_barcodes(spark, a.tables, a.out, a.folder, not a.direct_only, a.in_stock, a.run))
     elif a.job == "price-list":
         print(export_folder_price_list(spark, a.tables, a.out, a.folder, a.run))
+    elif a.job == "price-lists":
+        print(export_all_price_lists(spark, a.tables, a.out, a.run))
     else:
         print(land_documents(spark, a.tables, a.out))
 

@@ -5,7 +5,7 @@ with a null key are labelled without entering any join (no null-key skew).
 "Stock changed" holds for a code when any (current, previous) pair of its rows
 differs; with ``least(min) != greatest(max)`` over per-code aggregates this is
 decided without the many-to-many join the pairwise definition suggests, and
-the aggregates combine map-side.
+the aggregates combine map-side.  A missing stock counts as 0.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ UNCHANGED = ""
 
 
 def _key_summary(df: DataFrame, key: str, value: str, prefix: str, by: tuple[str, ...] = ()) -> DataFrame:
+    known = F.coalesce(F.col(value), F.lit(0))
     return (df.where(F.col(key).isNotNull()).groupBy(*by, key)
-            .agg(F.min(value).alias(f"{prefix}_min"), F.max(value).alias(f"{prefix}_max")))
+            .agg(F.min(known).alias(f"{prefix}_min"), F.max(known).alias(f"{prefix}_max")))
 
 
 def new_items(current: DataFrame, previous: DataFrame, key: str = "code") -> DataFrame:

@@ -116,12 +116,28 @@ def write_states(df: DataFrame, state_root: str, run_ids: list[int] = ()) -> Non
         write_state(df.limit(0), state_root, run_id)
 
 
-def replace_table(df: DataFrame, target: str) -> None:
-    """Replace a table with ``df``: a catalog table name, or a folder path."""
+def replace_table(df: DataFrame, target: str, version: int) -> None:
+    """Make ``df`` the rows of a table: a catalog name, or a folder that :func:`current_table` reads.
+
+    The rows are written aside as ``version`` and the table moves to them in one
+    step, so a write that fails leaves it as it was.  A version older than the
+    table's is kept but not shown.  Earlier versions stay where they are.
+    """
+    spark = df.sparkSession
     if "/" in target:
-        df.write.mode("overwrite").parquet(target)
-    else:
-        df.write.mode("overwrite").saveAsTable(target)
+        write_version(spark, df, target, version)
+        return
+    df.write.mode("overwrite").saveAsTable(f"{target}_version_{version}")
+    shown = None
+    if spark.catalog.tableExists(target):
+        shown = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {target}").collect()}.get("version")
+    if shown is None or int(shown) <= version:
+        spark.sql(f"CREATE OR REPLACE VIEW {target} TBLPROPERTIES ('version' = '{version}') AS SELECT * FROM {target}_version_{version}")
+
+
+def current_table(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete version of a table that :func:`replace_table` wrote."""
+    return spark.read.parquet(f"{target.rstrip('/')}/version={latest_version(spark, target)}") if "/" in target else spark.table(target)
 
 
 def write_version(spark: SparkSession, df: DataFrame, root: str, version: int) -> str:

@@ -9,10 +9,15 @@ collection grew during the scan.  Any page may be shorter than asked for; the
 next one begins where its rows end.
 
 Each page is retried on network errors and server errors with exponential
-backoff; a 429 waits for ``Retry-After``.  A 401 or an exhausted page fails
-the job, so a partial scan is never published.  Rows are emitted as JSON text
-with their page offset, index and scan position; :func:`scan_collection`
-parses them on the JVM side with a schema.
+backoff; a 429 waits for ``Retry-After``.  A 401, an exhausted page or one of
+another offset fails the job, so a partial scan is never published.  Rows are
+emitted as JSON text with their page offset, index and scan position;
+:func:`scan_collection` parses them on the JVM side with a schema.
+
+The two properties that the service can filter by, stock and folder, are
+columns of their own.  ``where("stock > 0")`` or a comparison of
+``folder_href`` with a text on a scanned assortment reaches the request, and
+the service sends only such items.
 
 Requests use Basic authentication from the environment variables named by the
 ``user_env`` and ``password_env`` options.  An address other than ``http(s)://``
@@ -23,21 +28,26 @@ Spark reads; the scans below take either.
 from __future__ import annotations
 
 import base64
+import functools
 import json
 import os
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, GreaterThan, InputPartition
+from pyspark.sql.types import StructType
 
+from shelfwise.functions.items import folder_path
+from shelfwise.functions.links import clean_link_id
 from shelfwise.sources.envelopes import ASSORTMENT_ROW_SCHEMA, FOLDER_ROW_SCHEMA, STOCK_ROW_SCHEMA
 
 SOURCE_NAME = "inventory_pages"
-RAW_SCHEMA = "page_offset BIGINT, page_index INT, pos BIGINT, row STRING"
+RAW_SCHEMA = "page_offset BIGINT, page_index INT, pos BIGINT, stock DOUBLE, folder_href STRING, row STRING"
 
 
 class PageFailed(RuntimeError):
@@ -95,6 +105,8 @@ class PageRange(InputPartition):
 
 
 class PagedReader(DataSourceReader):
+    transport = HttpTransport
+
     def __init__(self, options: dict[str, str]):
         self.options = dict(options)
         self.page_size = int(self.options.get("page_size", "1000"))
@@ -102,8 +114,15 @@ class PagedReader(DataSourceReader):
         self.backoff = float(self.options.get("backoff", "1.0"))
         self.max_partitions = int(self.options.get("partitions", "5"))
 
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
+        """Narrow the request to items in stock or of one folder; Spark checks the rows again."""
+        in_stock = any(isinstance(f, GreaterThan) and f.attribute == ("stock",) and f.value >= 0 for f in filters)
+        folder = next((f.value for f in filters if isinstance(f, EqualTo) and f.attribute == ("folder_href",)), None)
+        self.options["query"] = narrowed_query(self.options.get("query", ""), in_stock, folder)
+        yield from filters
+
     def partitions(self):
-        first = fetch_page(HttpTransport(self.options), 0, self.page_size, self.retries, self.backoff)
+        first = fetch_page(self.transport(self.options), 0, self.page_size, self.retries, self.backoff)
         got = len(first.get("rows") or [])
         size = int((first.get("meta") or {}).get("size") or got)
         # A service may return shorter pages than it is asked for.
@@ -120,11 +139,13 @@ class PagedReader(DataSourceReader):
         return out
 
     def read(self, partition: PageRange):
-        transport = HttpTransport(self.options)
+        transport = self.transport(self.options)
         offset = partition.start
         while offset < partition.end or partition.last:
             page = fetch_page(transport, offset, partition.step, self.retries, self.backoff)
             rows = page.get("rows") or []
+            if (page.get("meta") or {}).get("offset", offset) != offset:
+                raise PageFailed(f"asked for offset {offset}, got that of {page['meta']['offset']}")
             if not rows and offset < partition.size:
                 raise PageFailed(f"no rows at offset {offset} of {partition.size}")
             if not rows:
@@ -132,7 +153,10 @@ class PagedReader(DataSourceReader):
             if not partition.last:  # the rest belongs to the next range
                 rows = rows[:partition.end - offset]
             for i, row in enumerate(rows):
-                yield (offset, i, offset + i, json.dumps(row, ensure_ascii=False))
+                fields = row if isinstance(row, dict) else {}
+                stock, folder = fields.get("stock"), fields.get("productFolder") or {}
+                yield (offset, i, offset + i, None if stock is None else float(stock), (folder.get("meta") or {}).get("href"),
+                       json.dumps(row, ensure_ascii=False))
             offset += len(rows)
 
 
@@ -155,20 +179,43 @@ def register(spark: SparkSession) -> None:
 
 
 def saved_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows of saved pages; fails when the pages hold fewer rows than the collection they name."""
+    """Raw rows of saved pages; fails when they leave out any position of the collection they name.
+
+    A page saved more than once counts once, its longest copy.
+    """
     pages = spark.read.schema("meta STRUCT<size: BIGINT, offset: BIGINT>, rows ARRAY<STRING>").json(folder)
-    found = pages.agg(F.max("meta.size").alias("size"), F.coalesce(F.sum(F.size("rows")), F.lit(0)).alias("rows")).first()
-    if found.rows < (found.size or 0):
-        raise PageFailed(f"saved pages hold {found.rows} of {found.size} rows: {folder}")
-    return (pages.select(F.col("meta.offset").alias("page_offset"), F.posexplode("rows").alias("page_index", "row"))
+    check_positions(pages.select("meta.size", "meta.offset", F.coalesce(F.size("rows"), F.lit(0)).alias("n")), folder)
+    copies = Window.partitionBy("page_offset").orderBy(F.desc(F.size("rows")), F.desc("rows"))
+    return (pages.select(F.col("meta.offset").alias("page_offset"), "rows").withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+            .select("page_offset", F.posexplode("rows").alias("page_index", "row"))
             .select("page_offset", "page_index", (F.col("page_offset") + F.col("page_index")).alias("pos"), "row"))
 
 
+def check_positions(pages: DataFrame, folder: str) -> None:
+    """Fail unless pages (``size``, ``offset``, ``n`` rows) follow each other from 0 to the collection's size.
+
+    They do when each ends where another begins, the last at the size, and all
+    together hold as many rows.
+    """
+    size = pages.agg(F.max("size").alias("size")).first().size or 0
+    distinct = pages.groupBy("offset").agg(F.max("n").alias("n")).where("n > 0")
+    starts = distinct.select(F.col("offset").alias("end"))
+    ends = distinct.select((F.col("offset") + F.col("n")).alias("end")).unionByName(
+        distinct.sparkSession.createDataFrame([(0,)], "end BIGINT"))
+    gap = ends.where(F.col("end") < size).join(starts, "end", "left_anti").agg(F.min("end").alias("at")).first().at
+    held = distinct.agg(F.sum("n").alias("n")).first().n or 0
+    if gap is not None:
+        raise PageFailed(f"saved pages lack the rows from position {gap} of {size}: {folder}")
+    if held != size:
+        raise PageFailed(f"saved pages overlap or exceed the collection: {held} rows for {size}: {folder}")
+
+
 def raw_rows(spark: SparkSession, url: str, page_size: int, options: dict[str, str]) -> DataFrame:
     """Rows of a collection as JSON text with their page offset, index and scan position."""
     if not url.startswith(("http://", "https://")):
         return saved_rows(spark, url)
     register(spark)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     return (spark.read.format(SOURCE_NAME).option("url", url).option("page_size", str(page_size))
             .options(**{k: str(v) for k, v in options.items()}).load())
 
@@ -176,20 +223,34 @@ def raw_rows(spark: SparkSession, url: str, page_size: int, options: dict[str, s
 def scan_collection(spark: SparkSession, url: str, row_schema: str = ASSORTMENT_ROW_SCHEMA,
                     page_size: int = 1000, **options: str) -> DataFrame:
     """Read a paged collection: ``pos``, page offset and index, and the typed row fields."""
-    return raw_rows(spark, url, page_size, options).select("page_offset", "page_index", "pos", F.from_json("row", row_schema).alias("r")).select(
+    return raw_rows(spark, url, page_size, options).withColumn("r", F.from_json("row", row_schema)).select(
         "page_offset", "page_index", "pos", "r.*")
 
 
-def assortment_filter(in_stock: bool = False, folder_href: str | None = None) -> str:
-    """The ``query`` option that asks the service only for items in stock, or of one folder."""
-    conditions = ["stockMode=positiveOnly"] * in_stock + ([f"productFolder={folder_href}"] if folder_href else [])
-    return urllib.parse.urlencode({"filter": ";".join(conditions)}) if conditions else ""
+def narrowed_query(query: str, in_stock: bool, folder_href: str | None) -> str:
+    """``query`` with conditions that ask the service only for items in stock, or of one folder."""
+    options = dict(urllib.parse.parse_qsl(query, keep_blank_values=True))
+    asked = options["filter"].split(";") if options.get("filter") else []
+    wanted = ["stockMode=positiveOnly"] * in_stock + ([f"productFolder={folder_href}"] if folder_href else [])
+    conditions = asked + [c for c in wanted if c not in asked]
+    return urllib.parse.urlencode(options | ({"filter": ";".join(conditions)} if conditions else {}))
 
 
 def scan_assortment(spark: SparkSession, url: str, in_stock: bool = False, folder_href: str | None = None,
-                    **options: str) -> DataFrame:
-    """Read the item collection, filtered by the service where asked."""
-    return scan_collection(spark, url, ASSORTMENT_ROW_SCHEMA, query=assortment_filter(in_stock, folder_href), **options)
+                    page_size: int = 1000, **options: str) -> DataFrame:
+    """Read the item collection, with ``folder_href``, the link of an item's folder.
+
+    Conditions on ``stock`` and ``folder_href`` reach the service; ``in_stock``
+    and ``folder_href`` state them here, for saved pages too.
+    """
+    rows = raw_rows(spark, url, page_size, options).withColumn("r", F.from_json("row", ASSORTMENT_ROW_SCHEMA))
+    if "stock" not in rows.columns:
+        rows = rows.withColumns({"stock": F.col("r.stock"), "folder_href": F.col("r.productFolder.meta.href")})
+    fields = StructType.fromDDL(ASSORTMENT_ROW_SCHEMA).names
+    items = rows.select("page_offset", "page_index", "pos", *["stock" if c == "stock" else f"r.{c}" for c in fields], "folder_href")
+    if in_stock:
+        items = items.where("stock > 0")
+    return items if folder_href is None else items.where(F.col("folder_href") == folder_href)
 
 
 def scan_stock_report(spark: SparkSession, url: str, **options: str) -> DataFrame:
@@ -212,12 +273,24 @@ def scan_entities(spark: SparkSession, url: str, entity_type: str, page_size: in
     return raw_rows(spark, url, page_size, options).select(F.lit(entity_type).alias("entity_type"), "pos", F.col("row").alias("body"))
 
 
-def check_complete(scan: DataFrame, expected_size: int) -> None:
-    """Fail when the scan holds fewer distinct ids than the collection size.
+def load_saved_scans(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Rows of several saved collections in one form, each exactly as often as its scan holds it.
 
-    Offset paging over a changing collection can skip rows; a run with gaps
-    must not be published.
+    ``folders`` names the saved pages of ``assortment``, ``stock`` (the stock
+    report) and ``folder``.  Loading fails before any row is returned when a
+    collection is incomplete.  The paths of an item's folder are null but for
+    the stock report.
     """
-    got = scan.select("id").distinct().count()
-    if got < expected_size:
-        raise PageFailed(f"scan holds {got} distinct ids, collection reported {expected_size}")
+    schemas = {"assortment": ASSORTMENT_ROW_SCHEMA, "stock": STOCK_ROW_SCHEMA, "folder": FOLDER_ROW_SCHEMA}
+    loaded = []
+    for collection, path in folders.items():
+        rows = scan_collection(spark, path, schemas[collection])
+        report = collection == "stock"
+        text = lambda column: (column if report else F.lit(None)).cast("string")
+        held = F.col("folder") if report else F.struct(F.lit("").alias("name"), F.lit("").alias("pathName"))
+        loaded.append(rows.select(
+            F.lit(collection).alias("collection"), clean_link_id(F.col("meta.href")).alias("item_id"), "name",
+            (F.lit(None) if collection == "folder" else F.col("stock")).cast("double").alias("stock"),
+            *[text(folder_path(held, mode)).alias(name)
+              for name, mode in (("folder_leaf", "leaf"), ("folder_path", "full"), ("folder_path_strict", "strict"))]))
+    return functools.reduce(DataFrame.unionByName, loaded)

@@ -11,6 +11,7 @@ micro-batches, nor on the order in which they complete.  Layout under a feed's `
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -99,30 +100,50 @@ def run_change_feed(spark: SparkSession, root: str, scan_runs_path: str, out: st
 
 # ---------------------------------------------------------------- stock changes
 
+FULL_STATE_AFTER = 50  # runs whose changes are read before all items' stock is written anew
+
+
+def stock_before(spark: SparkSession, out: str, run_id: int) -> DataFrame | None:
+    """(run_id, id, stock): every item's last change of stock before ``run_id``, or None for the first run."""
+    full = [r for r in state_runs(spark, f"{out}/full") if r < run_id][-1:]
+    changes = [r for r in state_runs(spark, f"{out}/state") if r < run_id and r > max(full, default=0)]
+    parts = [spark.read.option("basePath", f"{out}/{kind}").parquet(*[f"{out}/{kind}/run_id={r}" for r in runs])
+             .select(F.col("run_id").cast("bigint"), "id", "stock") for kind, runs in (("full", full), ("state", changes)) if runs]
+    if not parts:
+        return None
+    last = F.max_by(F.struct("run_id", "stock"), "run_id").alias("last")
+    return functools.reduce(DataFrame.unionByName, parts).groupBy("id").agg(last).select("last.run_id", "id", "last.stock")
+
+
 def publish_stock_changes(spark: SparkSession, tables: Tables, out: str, run_ids: list[int]) -> None:
     """Emit each run's stock changes against the items' last known stock.
 
-    State ``out/state/run_id=<run>`` holds the last stock of every item seen up
-    to that run.  All runs from the first new one on are computed together, so
-    runs known already follow one that completes late.
+    State ``out/state/run_id=<run>`` holds only the items that are new or whose
+    stock changed in that run, so storage follows the changes.  Every
+    ``FULL_STATE_AFTER`` runs the stock of all items goes to ``out/full``, so
+    that no run has to read a long history.  All runs from the first new one on
+    are computed together, so runs known already follow one that completes late.
     """
-    known = state_runs(spark, f"{out}/state")
+    known, full = state_runs(spark, f"{out}/state"), state_runs(spark, f"{out}/full")
     runs = [r for r in sorted({*known, *run_ids}) if r >= min(run_ids)]
-    earlier = [r for r in known if r < runs[0]]
     stocks = completed_snapshots(tables.assortment, tables.scan_runs, runs).select(
         "run_id", "id", "code", F.coalesce("stock", F.lit(0.0)).alias("stock"))
-    if earlier:
-        last = spark.read.parquet(f"{out}/state/run_id={earlier[-1]}")
-        stocks = stocks.unionByName(last.select(
-            F.lit(earlier[-1]).cast("bigint").alias("run_id"), "id", F.lit(None).cast("string").alias("code"), "stock"))
+    before = stock_before(spark, out, runs[0])
+    if before is not None:
+        stocks = stocks.unionByName(before.withColumn("code", F.lit(None).cast("string")))
     w = Window.partitionBy("id").orderBy("run_id")
     stocks = materialize(stocks.withColumns({
         "old_stock": F.lag("stock").over(w), "next_run": F.lead("run_id").over(w)}), "stock-changes")
-    append_runs(stocks.where((F.col("run_id") >= runs[0]) & (F.col("old_stock") != F.col("stock")))
-                .select("run_id", "id", "code", "old_stock", F.col("stock").alias("new_stock")), f"{out}/rows", runs)
-    held = F.filter(F.lit(runs).cast("array<bigint>"), lambda r: (r >= F.col("run_id")) & (
-        F.col("next_run").isNull() | (r < F.col("next_run"))))
-    write_run_states(stocks.select(F.explode(held).alias("run_id"), "id", "stock"), f"{out}/state", runs)
+    changed = stocks.where((F.col("run_id") >= runs[0]) & ~F.col("old_stock").eqNullSafe(F.col("stock")))
+    append_runs(changed.where("old_stock IS NOT NULL").select("run_id", "id", "code", "old_stock", F.col("stock").alias("new_stock")),
+                f"{out}/rows", runs)
+    write_run_states(changed.select("run_id", "id", "stock"), f"{out}/state", runs)
+    since = [r for r in {*known, *runs} if r > max((r for r in full if r < runs[0]), default=0)]
+    due = sorted({r for r in full if r >= runs[0]} | ({runs[-1]} if len(since) >= FULL_STATE_AFTER else set()))
+    if due:
+        held = F.filter(F.lit(due).cast("array<bigint>"), lambda r: (r >= F.col("run_id")) & (
+            F.col("next_run").isNull() | (r < F.col("next_run"))))
+        write_run_states(stocks.select(F.explode(held).alias("run_id"), "id", "stock"), f"{out}/full", due)
 
 
 def run_stock_change_stream(spark: SparkSession, root: str, scan_runs_path: str, out: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from shelfwise.functions.text import normalize_name
-from shelfwise.operators.graph import connected_components
+from shelfwise.operators.components import connected_components, groups_by_value
 from shelfwise.plans import analytics as A
 from shelfwise.plans import sql_parts as S
 from tests.compare import assert_same_rows, duckdb_rows
@@ -117,11 +117,20 @@ def test_components_match_union_find(spark):
     edges = [("i1", "b1"), ("i2", "b1"), ("i2", "b2"), ("i3", "b2"), ("i4", "b3"),
              ("i5", "b4"), ("i6", "b4"), ("i6", "b5"), ("i7", "b5"), ("i8", "b5")]
     df = spark.createDataFrame(edges, "id string, value string")
-    got = {r.id: (r.group_id, r.group_size) for r in connected_components(df).collect()}
+    got = {r.id: (r.group_id, r.group_size) for r in groups_by_value(df).collect()}
     assert got == {"i1": ("i1", 3), "i2": ("i1", 3), "i3": ("i1", 3), "i4": ("i4", 1),
                    "i5": ("i5", 4), "i6": ("i5", 4), "i7": ("i5", 4), "i8": ("i5", 4)}
 
 
+def test_components_of_a_long_chain(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501)], "a BIGINT, b BIGINT")
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert found == {i: 0 for i in range(201)} | {500: 500, 501: 500}
+    assert connected_components(links.limit(0)).count() == 0
+    chain = spark.createDataFrame([(f"i{i:03}", f"v{j}") for i in range(150) for j in (i, i + 1)], "id STRING, value STRING")
+    assert groups_by_value(chain).select("group_id", "group_size").distinct().collect() == [("i000", 150)]
+
+
 def test_barcode_groups_match_union_find(spark, odd):
     _, rows = duckdb_rows(odd, f"""
         SELECT DISTINCT s.id, v FROM ({S.snapshot(S.LATEST_RUN)}) s, unnest(s.barcodes) b(m), unnest(map_values(m)) t(v)
@@ -157,7 +166,7 @@ def test_root_suggestion_beats_majority(spark):
     from shelfwise.sources.tables import Tables
     out = A.root_folder_suggestion(spark, root)
     nodes = HI.folder_nodes(Tables(spark, root).folders)
-    paths = {r.id: r.root_id for r in HI.rooted_paths(nodes, HI.ancestor_closure(nodes)).collect()}
+    paths = {r.id: r.root_id for r in HI.rooted_paths(HI.folder_chains(nodes)).collect()}
     _, rows = duckdb_rows(root, f"""
         SELECT id, {S.link_id('productFolder.meta.href')} FROM ({S.snapshot(S.LATEST_RUN, "a.meta.type = 'product'")})""")
     labels = {i: paths.get(f) for i, f in rows}

@@ -11,7 +11,7 @@ from shelfwise.functions import (
     named_characteristic, normalize_name, sale_price)
 from shelfwise.functions.links import clean_link_id, link_id
 from shelfwise.operators.diff import diff_appended, diff_key_presence, label_changes
-from shelfwise.operators.hierarchy import ancestor_closure, chain_status, folder_nodes, rooted_paths
+from shelfwise.operators.hierarchy import ancestor_closure, folder_chains, folder_nodes, rooted_paths
 
 CHARS = "array<struct<id: string, name: string, value: string>>"
 PRICES = "array<struct<value: double, priceType: struct<id: string, name: string>>>"
@@ -131,10 +131,10 @@ def test_hierarchy_cycles_and_orphans(spark):
     assert pairs[("a", "b")] == 1 and pairs[("b", "a")] == 1
     assert pairs[("a", "t")] == 1 and pairs[("b", "t")] == 2
     assert not any(a == d for a, d in pairs)
-    status = {r.id: r.status for r in chain_status(nodes, closure).collect()}
+    status = {r.id: r.status for r in folder_chains(nodes).collect()}
     assert status == {"r": "root", "c1": "root", "c2": "root", "a": "cycle", "b": "cycle",
                       "t": "cycle", "o": "orphan"}
-    paths = {r.id: (r.path, r.parent_path, r.depth) for r in rooted_paths(nodes, closure).collect()}
+    paths = {r.id: (r.path, r.parent_path, r.depth) for r in rooted_paths(folder_chains(nodes)).collect()}
     assert paths == {"r": ("Root", "", 0), "c1": ("Root/C1", "Root", 1), "c2": ("Root/C1/C2", "Root/C1", 2)}
 
 

@@ -39,8 +39,9 @@ FEEDS = [
 
 @pytest.mark.parametrize("runner,sql", FEEDS, ids=["change_feed", "stock_changes", "stock_alerts", "stock_history"])
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)], ids=["in_order", "late"])
-def test_restart_gives_the_same_rows(spark, sf0001, runner, sql, order):
+def test_restart_gives_the_same_rows(spark, monkeypatch, sf0001, runner, sql, order):
     """Run records arrive as three files, also late ones; the job restarts after each."""
+    monkeypatch.setattr(FD, "FULL_STATE_AFTER", 3)
     root = sf0001
     runs = pq.read_table(table_path(root, "scan_runs")).sort_by("run_id")
     parts = [runs.slice(0, 3), runs.slice(3, 4), runs.slice(7)]
@@ -53,3 +54,10 @@ def test_restart_gives_the_same_rows(spark, sf0001, runner, sql, order):
     assert_same_rows(result, root, sql)
     again = runner(spark, root, incoming, out)
     assert sorted(map(repr, again.collect())) == sorted(map(repr, result.collect()))
+
+
+def test_stock_state_grows_with_changes_only(spark, sf0001):
+    out = new_work_dir(spark, "feed")
+    changes = FD.run_stock_change_stream(spark, sf0001, table_path(sf0001, "scan_runs"), out)
+    state = spark.read.parquet(f"{out}/state")
+    assert state.count() == changes.count() + state.select("id").distinct().count()

@@ -11,7 +11,7 @@ from shelfwise import jobs as J
 from shelfwise.operators import runs as R
 from shelfwise.plans import catalog as C
 from shelfwise.session import list_dirs
-from shelfwise.sinks.writers import export_report, write_state
+from shelfwise.sinks.writers import current_table, export_report, replace_table, write_state
 from shelfwise.sources.state import read_state
 from shelfwise.sources.tables import Tables
 
@@ -39,7 +39,7 @@ def test_change_report_job_publishes_in_order(spark, sf0001, scratch):
     assert sorted(map(repr, latest.collect())) == sorted(map(repr, expected.collect()))
     history = spark.read.parquet(f"{scratch}/history")
     assert history.where(F.col("change") == "Disappeared").isEmpty()
-    current = spark.read.parquet(f"{scratch}/current_products")
+    current = current_table(spark, f"{scratch}/current_products")
     assert current.count() == history.where(F.col("run_id") == completed[-1]).count()
     state = read_state(spark, f"{scratch}/state", completed[-1])
     assert state.count() == current.count()
@@ -99,3 +99,24 @@ def test_exports_carry_labels_if_asked(spark, sf0001, scratch):
     report = spark.read.parquet(path)
     assert report.columns[:5] == ["Путь", "Наименование", "Категория", "Код товара", "Порядковый номер"]
     assert report.count() == plain.count()
+
+
+@pytest.mark.parametrize("where", ["folder", "catalog"])
+def test_tables_are_replaced_whole_and_never_by_older_versions(spark, scratch, where):
+    target = f"{scratch}/products" if where == "folder" else "replaced_products"
+    rows = lambda *values: spark.createDataFrame([(v,) for v in values], "v INT")
+    replace_table(rows(1, 2), target, 5)
+    replace_table(rows(3), target, 7)
+    replace_table(rows(4), target, 6)
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(rows(8, 9).selectExpr("IF(v = 9, raise_error('made to fail'), v) AS v"), target, 8)
+    assert [r.v for r in current_table(spark, target).collect()] == [3]
+
+
+def test_price_lists_of_all_folders(spark, sf0001, scratch):
+    from shelfwise.plans.folders import folder_price_lists_all
+    assert J.export_all_price_lists(spark, sf0001, f"{scratch}/lists") == f"{scratch}/lists"
+    back = spark.read.option("header", True).csv(f"{scratch}/lists")
+    lists = folder_price_lists_all(spark, sf0001)
+    assert back.count() == lists.count()
+    assert back.select("folder_id", "list").distinct().count() == lists.select("folder_id").distinct().count()

@@ -57,7 +57,7 @@ class ShortPages:
 
 
 def test_short_pages_lose_no_rows(monkeypatch):
-    monkeypatch.setattr("shelfwise.sources.paged.HttpTransport", ShortPages)
+    monkeypatch.setattr(PagedReader, "transport", ShortPages)
     reader = PagedReader({"rows": "5500", "page_size": "2000"})
     assert sorted(r[2] for p in reader.partitions() for r in reader.read(p)) == list(range(5500))
 
