@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import connected_components
+from shelfwise.operators.components import connected_components
 from shelfwise.sinks.writers import materialize
 from shelfwise.sources.tables import read_table
 

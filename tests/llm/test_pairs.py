@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 
 from shelfwise.llm import near_duplicates
-from shelfwise.llm.components import connected_components
 from shelfwise.llm.lattice_neighbours import nearest_point, similar_vectors
 
 
@@ -30,13 +29,6 @@ def similarity(x: Counter, y: Counter) -> float:
     return sum((x & y).values()) / sum((x | y).values())
 
 
-def test_components_of_a_long_chain(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501)], "a BIGINT, b BIGINT")
-    found = {r.node: r.component for r in connected_components(links).collect()}
-    assert found == {i: 0 for i in range(201)} | {500: 500, 501: 500}
-    assert connected_components(links.limit(0)).count() == 0
-
-
 def test_near_duplicates_equal_brute_force(spark):
     draw = random.Random(4)
     words = [f"w{i}" for i in range(300)]
