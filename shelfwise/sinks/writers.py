@@ -154,7 +154,7 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return next((v for v in versions if path_exists(spark, f"{root}/version={v}/_SUCCESS")), None)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and read it back.
 
     Used where one large intermediate feeds several branches of a plan: the
@@ -164,5 +164,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     from shelfwise.session import new_work_dir
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
