@@ -9,7 +9,7 @@ mandatory trigrams run on all texts.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 from re import _constants as node
 from re import _parser as parser
 
@@ -27,10 +27,11 @@ RULES = {
     "slack": (r"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 15),
     "google": (r"AIza[A-Za-z0-9_-]{35}", 0, 39),
     "jwt": (r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 32),
-    "private_key": (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 27),
+    "private_key": (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\s\S]{0,20000}?-----END [A-Z ]{0,20}PRIVATE KEY-----)?", 0, 27),
 }
 BASE_KINDS = ("assign", "access", "hex")
 MOST_SPELLINGS = 64  # a part of an expression with more spellings counts as unknown
+CHUNK = 256  # lengths that are added up in one go
 
 
 def required_trigrams(pattern: str) -> list[frozenset[str]]:
@@ -97,23 +98,40 @@ def candidate_texts(texts: DataFrame, rules: dict[str, tuple[str, int, int]]) ->
             .groupBy("text_key").agg(F.collect_set("kind").alias("kinds")))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running_sums(lengths: Column) -> Column:
+    """Sums of an array of numbers up to and including each of them.
+
+    Appending copies what there is, so sums are formed within chunks first.
+    """
+    sums = lambda values, start: F.aggregate(
+        values, F.struct(start.alias("at"), F.array().cast("array<int>").alias("sums")),
+        lambda acc, n: F.struct((acc["at"] + n).alias("at"), F.concat(acc["sums"], F.array(acc["at"] + n)).alias("sums")), lambda acc: acc["sums"])
+    total = lambda values: F.aggregate(values, F.lit(0), lambda acc, n: acc + n)
+    chunks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(lengths), F.lit(1)), F.lit(CHUNK)), lambda at: F.slice(lengths, at, CHUNK))
+    return _once(chunks, lambda parts: _once(sums(F.transform(parts, total), F.lit(0)), lambda ends: F.flatten(
+        F.transform(parts, lambda part, i: sums(part, F.when(i > 0, F.get(ends, i - 1)).otherwise(0))))))
+
+
 def _spans(text: Column, kind: str, order: int, rule: tuple[str, int, int]) -> Column:
     """Sorted spans (start, order, kind, end) of one rule, in code points."""
     pattern, group, least = rule
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    found = F.arrays_zip(F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1)).alias("all"),
-                         F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(group + 1)).alias("part"))
-    nothing = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
-    state = F.struct(F.lit(0).alias("at"), F.lit(0).alias("i"), nothing.alias("spans"))
-
-    def add(acc: Column, match: Column) -> Column:
-        start = acc["at"] + F.element_at(gaps, acc["i"] + 1)
-        end = start + F.length(match["all"])
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), (acc["i"] + 1).alias("i"), F.when(
-            F.length(match["part"]) >= least, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
-
-    return F.when(text.rlike(pattern), F.aggregate(found, state, add, lambda acc: acc["spans"])).otherwise(nothing)
+    lengths = lambda index: F.transform(F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(index)), F.length)
+    found = F.struct(lengths(1).alias("all"), lengths(group + 1).alias("part"), F.transform(F.split(text, pattern, -1), F.length).alias("gap"))
+
+    def places(f: Column) -> Column:
+        # A match ends after all matches and gaps up to it.
+        steps = F.zip_with(f["all"], F.slice(f["gap"], F.lit(1), F.size(f["all"])), lambda match, gap: match + gap)
+        spans = F.transform(F.arrays_zip(_running_sums(steps).alias("end"), f["all"].alias("all"), f["part"].alias("part")), lambda m: F.struct(
+            (m["end"] - m["all"]).alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"), m["end"].alias("end"), m["part"].alias("part")))
+        return F.transform(F.filter(spans, lambda s: s["part"] >= least), lambda s: F.struct(
+            s["start"].alias("start"), s["order"].alias("order"), s["kind"].alias("kind"), s["end"].alias("end")))
+
+    return F.when(text.rlike(pattern), _once(found, places)).otherwise(F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>"))
 
 
 def find_secrets(docs: DataFrame, rules: dict[str, tuple[str, int, int]] = RULES) -> DataFrame:

@@ -22,20 +22,27 @@ from shelfwise.sources.tables import read_table
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 TITLES = {
-    "male": ["Mr", "Mister", "Herr", "Monsieur", "Señor", "Sr", "Господин"],
-    "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"],
+    "male": ["Mr", "Mister", "Herr", "Monsieur", "Señor", "Sr", "Sir", "Господин", "Κύριος", "Κος"],
+    "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Lady", "Госпожа", "Κυρία", "Κα"],
+    "either": ["Dr", "Prof", "Professor", "Доктор", "Δρ"],
 }
+ANY_TITLE = "|".join(spelling for titles in TITLES.values() for t in titles for spelling in (t, t.upper()))
+# An initial, or a word that begins with a capital and may hold more of them, hyphens and apostrophes.
+NAME_PART = r"(?:\p{Lu}\.(?:-?\p{Lu}\.)*|\p{Lu}\p{L}*(?:['’-]\p{L}+)*(?!\p{L}))"
+HEX_GROUP = "[0-9A-Fa-f]{1,4}"
 SURROGATE_KEY = "corpus"  # jobs on real data pass a secret of their own
 # What each kind of entity looks like, in order of precedence.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63})+",
     "ip": rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d)",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
-             r"|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
+    "ipv6": rf"(?<![\w:.])(?=[\dA-Fa-f:]{{0,39}}\d)(?:(?:{HEX_GROUP}:){{7}}{HEX_GROUP}|(?:{HEX_GROUP}:){{1,6}}(?::{HEX_GROUP}){{1,6}})(?![\w:])",
+    # International numbers; (555) 123-4567, also after a national 8; 555 123 4567; and groups that begin with 0.
+    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:8 ?)?\(\d{3}\) ?\d{3}[ .-](?:\d{4}|\d{2}[ .-]\d{2})"
+             r"|(?<!\d[ .-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![ .-]\d)|(?<!\d[ .-])0\d{1,3}(?: \d{2,4}){2,4})(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<![\w.-])\d{4}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3})(?!\w)",
+    "card": r"(?<![\w.-])\d{4}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})(?!\w)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?:\d{11,30}|[A-Z]{4}\d{7,26}|(?: [A-Z0-9]{4}){3,7}(?: [A-Z0-9]{1,3})?)(?!\w)",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(TITLES['male'] + TITLES['female'])})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<!\p{{L}})(?:{ANY_TITLE})\.? {NAME_PART}(?: {NAME_PART}){{0,3}}",
 }
 ANY = "|".join(PATTERNS.values())
 GIVEN = {
@@ -44,29 +51,27 @@ GIVEN = {
     ("cyrillic", "male"): ["Антон", "Борис", "Виктор", "Денис", "Егор", "Иван", "Кирилл", "Лев", "Максим", "Олег", "Павел", "Роман"],
     ("cyrillic", "female"): ["Анна", "Вера", "Галина", "Дарья", "Елена", "Жанна", "Ирина", "Лариса", "Мария", "Нина", "Ольга", "Софья"],
 }
+GIVEN |= {
+    ("greek", "male"): ["Άγγελος", "Βασίλης", "Γιώργος", "Δημήτρης", "Κώστας", "Λευτέρης", "Μάριος", "Νίκος", "Πέτρος", "Σπύρος", "Τάσος", "Φώτης"],
+    ("greek", "female"): ["Άννα", "Βάσω", "Γεωργία", "Δήμητρα", "Ελένη", "Ζωή", "Κατερίνα", "Μαρία", "Νίκη", "Σοφία", "Φωτεινή", "Χαρά"],
+}
 SYLLABLES = {
     "latin": ["ba", "be", "bo", "da", "de", "do", "ga", "ka", "ke", "ko", "la", "le", "lo", "ma", "me", "mo", "na", "ne", "no",
               "pa", "ra", "re", "ro", "sa", "se", "so", "ta", "te", "to", "va", "ve", "vo"],
     "cyrillic": ["ба", "бе", "бо", "да", "де", "до", "га", "ка", "ке", "ко", "ла", "ле", "ло", "ма", "ме", "мо", "на", "не", "но",
                  "па", "ра", "ре", "ро", "са", "се", "со", "та", "те", "то", "ва", "ве", "во"],
+    "greek": ["βα", "βε", "βο", "δα", "δε", "δο", "γα", "κα", "κε", "κο", "λα", "λε", "λο", "μα", "με", "μο", "να", "νε", "νο",
+              "πα", "ρα", "ρε", "ρο", "σα", "σε", "σο", "τα", "τε", "το", "φα", "φε", "φο"],
 }
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
-def kind_of(entity: Column) -> Column:
-    """The first kind of ``PATTERNS`` that a matched entity fits."""
-    kind = F.lit("name")
-    for name, pattern in reversed([x for x in PATTERNS.items() if x[0] != "name"]):
-        kind = F.when(entity.rlike(rf"\A(?:{pattern})\z"), F.lit(name)).otherwise(kind)
-    return kind
-
-
 def identity_of(entity: Column) -> Column:
-    """What makes an entity the same however it is written: its letters and digits, in lower case for addresses."""
+    """What makes an entity the same however it is written: its letters and digits, in lower case but for numbers with letters."""
     return F.when(entity.contains("@"), F.lower(entity)).when(
         entity.rlike(r"\A[\d.]+\z"), entity).when(
         entity.rlike(r"\d"), F.regexp_replace(entity, r"[^\p{L}\d]", "")).otherwise(
-        F.regexp_replace(entity, r"\A\p{L}+\.? ", ""))
+        F.lower(F.regexp_replace(entity, r"\A\p{L}+\.? ", "")))
 
 
 def _draw(digest: Column, i: Column | int, below: int) -> Column:
@@ -85,14 +90,16 @@ def surrogate_of(entity: Column, key: str, attempt: Column) -> Column:
     drawn = lambda value: F.sha2(F.concat_ws("|", F.lit(key), value, attempt.cast("string")), 256)
     digest = drawn(identity)
 
+    letters = F.when(entity.contains(":"), 6).otherwise(26)  # IPv6 addresses hold a to f
+
     def character(ch: Column, i: Column) -> Column:
         # Letters and digits are counted without the punctuation between them.
         place = F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), r"[^\p{L}\d]", ""))
         # Country codes and the network digit of cards stay.
-        kept = (entity.rlike(r"\A(?:\+|\d{4}[ -]?\d{4}[ -]?\d{4})") & (place == 1)) | (entity.rlike(r"\A[A-Z]{2}\d{2}") & (place <= 2))
+        kept = (entity.rlike(r"\A(?:\+|\d{4}[ -]?\d{4}[ -]?\d{4}|\d{4}[ -]\d{6}|8 ?\()") & (place == 1)) | (entity.rlike(r"\A[A-Z]{2}\d{2}") & (place <= 2))
         return (F.when(kept, ch).when(ch.rlike(r"\d"), _draw(digest, place, 10).cast("string"))
-                .when(ch.rlike(r"\p{Lu}"), _pick(list(LETTERS.upper()), _draw(digest, place, 26)))
-                .when(ch.rlike(r"\p{L}"), _pick(list(LETTERS), _draw(digest, place, 26))).otherwise(ch))
+                .when(ch.rlike(r"\p{Lu}"), _pick(list(LETTERS.upper()), _draw(digest, place, 26) % letters))
+                .when(ch.rlike(r"\p{L}"), _pick(list(LETTERS), _draw(digest, place, 26) % letters)).otherwise(ch))
 
     spelt = lambda text: F.array_join(F.transform(F.split(text, ""), character), "")
     email = F.concat(spelt(F.lower(F.substring_index(entity, "@", 1))), F.lit("@"),
@@ -101,20 +108,25 @@ def surrogate_of(entity: Column, key: str, attempt: Column) -> Column:
 
     title = F.regexp_extract(entity, r"\A\p{L}+\.? ", 0)
     words = F.split(identity, " ")
-    surname, female = F.element_at(words, -1), title.rlike(rf"\A(?:{'|'.join(TITLES['female'])})\b")
+    surname = F.element_at(words, -1)
+    titled = lambda gender: title.rlike(rf"(?i)\A(?:{'|'.join(TITLES[gender])})[. ]")
 
     def name(script: str) -> Column:
         given, family = digest, F.sha2(F.concat_ws("|", F.lit(key), surname), 256)
         alone = F.sha2(F.concat_ws("|", F.lit(key), surname, F.when(attempt > 0, attempt).cast("string")), 256)
         source = F.when(F.size(words) > 1, family).otherwise(alone)
         last = F.initcap(F.concat(*[_pick(SYLLABLES[script], _draw(source, i, 32)) for i in range(5)]))
-        first = F.when(female, _pick(GIVEN[script, "female"], _draw(given, 0, 12))).otherwise(
-            _pick(GIVEN[script, "male"], _draw(given, 0, 12)))
+        male, female = (_pick(GIVEN[script, gender], _draw(given, 0, 12)) for gender in ("male", "female"))
+        first = F.when(titled("female") | (titled("either") & (_draw(given, 1, 2) == 0)), female).otherwise(male)
+        first = F.when(F.element_at(words, 1).contains("."), F.concat(F.substring(first, 1, 1), F.lit("."))).otherwise(first)
         # Draws beyond the list of given names add a second one.
         second = F.when(attempt > 0, F.initcap(F.concat(*[_pick(SYLLABLES[script], _draw(given, i, 32)) for i in (5, 6)])))
         return F.when(F.size(words) > 1, F.concat_ws(" ", first, second, last)).otherwise(last)
 
-    named = F.concat(title, F.when(entity.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
+    written = (F.when(entity.rlike(r"\p{IsCyrillic}"), name("cyrillic")).when(entity.rlike(r"\p{IsGreek}"), name("greek"))
+               .otherwise(name("latin")))
+    capitals = (entity == F.upper(entity)) & entity.rlike(r" \p{L}{2}")
+    named = F.concat(title, F.when(capitals, F.upper(written)).otherwise(written))
     return (F.when(entity.contains("@"), email).when(entity.rlike(r"\A[\d]+\.[\d.]+\z") & entity.rlike(rf"\A{PATTERNS['ip']}\z"), ip)
             .when(entity.rlike(r"\d"), spelt(entity)).otherwise(named))
 

@@ -25,6 +25,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfwise.sinks.writers import materialize
+
 # Column: the header it holds.
 HEADERS = {
     "record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI", "date": "WARC-Date",
@@ -192,8 +194,9 @@ def write_warc(pages: DataFrame, path: str, compression: str = "gzip") -> None:
     response, the others revisit it.  Null payloads count as empty.  Records
     are named ``<urn:page:id>``.
     """
-    rows = pages.select("id", "target_uri", F.coalesce("payload", F.lit("")).alias("payload")).withColumns(
-        {"digest": sha1_base32("payload"), "place": F.monotonically_increasing_id()})
+    # Numbered once: shuffled input comes in another order when it is read again.
+    rows = materialize(pages.select("id", "target_uri", F.coalesce("payload", F.lit("")).alias("payload")).withColumns(
+        {"digest": sha1_base32("payload"), "place": F.monotonically_increasing_id()}), "pages", compression="zstd")
     last = rows.groupBy("digest").agg(F.max(F.struct("id", "place")).alias("last"))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     revisit = F.col("place") != F.col("last.place")

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import EqualTo
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from shelfwise.llm import fingerprints, mixing, packing, secrets, surrogates, warc
 
+to_schema = StructType.fromDDL
 DOCS = "doc_id BIGINT, text STRING, source STRING, size STRING"
 
 
@@ -34,6 +38,27 @@ def test_surrogates_keep_type_and_identity(spark):
     assert rows[1].replaced == 9 and (rows[2].text, rows[3].text, rows[4].text) == (None, "", "no data 12")
 
 
+def test_no_part_of_a_name_or_number_is_left_over(spark):
+    # All persons and numbers are made up for the test.
+    private = ["Mr. John Ronald Smith", "Mrs. Smith-Jones", "Ms. McDonald", "Mr. O'Brien", "Mr. J. Smith", "Mr. J.R. Smith", "MR. SMITH", "Dr. Anna Weber",
+               "Prof. Weber", "Κυρία Ελένη Παππά", "Госпожа Анна Петрова", "555 123 4567", "8 (999) 123-45-67", "06 12 34 56 78", "020 7946 0958",
+               "3782 822463 10005", "2001:db8::8a2e:370:7334", "2001:0db8:85a3:0000:0000:8a2e:0370:7334"]
+    plain = ["12 345 678 pieces", "in 2024 2025 2026", "at 12:30:45", "std::vector", "Mr and Mrs", "The Drive Home", "order 123 456", "a 1 555 123 4567 9 code"]
+    docs = spark.createDataFrame([(i, f"with {t}, then", "s", "1") for i, t in enumerate(private + plain)], DOCS)
+    new = [r.text for r in surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    for old, text in zip(private, new, strict=False):
+        assert text.startswith("with ") and text.endswith(", then")
+        words = re.findall(r"[^\W\d_]{2,}", old)[1:] if not re.search(r"\d", old) else [old]
+        assert not any(w in text for w in words), (old, text)
+    assert new[len(private):] == [f"with {t}, then" for t in plain]
+    by_name = dict(zip(private, new, strict=False))
+    surname = lambda old: by_name[old].removesuffix(", then").split()[-1].lower()
+    assert surname("Mr. John Ronald Smith") == surname("Mr. J. Smith") == surname("MR. SMITH") and by_name["MR. SMITH"][5:-6].isupper()
+    assert re.fullmatch(r"with Mr\. \p{Lu}\. \p{L}+, then".replace(r"\p{Lu}", "[A-Z]").replace(r"\p{L}", "[A-Za-z]"), by_name["Mr. J. Smith"])
+    assert re.fullmatch(r"with Κυρία [\u0370-\u03ff]+ [\u0370-\u03ff]+, then", by_name["Κυρία Ελένη Παππά"])
+    assert re.fullmatch(r"with 8 \(\d{3}\) \d{3}-\d\d-\d\d, then", by_name["8 (999) 123-45-67"])
+
+
 def test_surrogates_stay_distinct(spark):
     # 400 made-up persons share one surname; twelve given names cannot tell them apart without new draws.
     people = [f"Mr. X{chr(97 + i // 26)}{chr(97 + i % 26)} Smith" for i in range(400)]
@@ -59,6 +84,16 @@ def test_secret_spans_equal_plain_search(spark):
         assert [tuple(s) for s in row.secrets] == expected
 
 
+def test_many_secrets_in_one_text_and_whole_private_keys(spark):
+    # Keys are made up for the test.
+    many = " ".join(f"{i:024x}" for i in range(40_000))
+    body = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4\n" + "QUJD\n" * 30 + "-----END RSA PRIVATE KEY-----"
+    docs = spark.createDataFrame([(1, many, "s", "1"), (2, f"é {body} end", "s", "1"), (3, "-----BEGIN PRIVATE KEY----- cut", "s", "1")], DOCS)
+    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in secrets.find_secrets(docs).collect()}
+    assert found[1] == [(i * 25, 2, "hex", i * 25 + 24) for i in range(40_000)]
+    assert found[2] == [(2, 7, "private_key", 2 + len(body))] and found[3] == [(0, 7, "private_key", 27)]
+
+
 def test_fingerprints_follow_order(spark):
     words = [f"word{i}" for i in range(400)]
     texts = [" ".join(words), " ".join(words), " ".join(words[200:] + words[:200]), " ".join(reversed(words)), "", None, "one", "two"]
@@ -116,3 +151,29 @@ def test_archives_round_trip(spark, scratch):
     assert long.payload.decode() == pages[3][2]
     assert long.payload_digest == "sha1:" + base64.b32encode(hashlib.sha1(long.payload).digest()).decode()
     assert {r.record_id for r in only} == {"<urn:page:1>", "<urn:page:>"}
+
+
+def test_shuffled_pages_lose_no_payload(spark, scratch):
+    pages = spark.range(2000).selectExpr("id", "concat('http://a/', id) AS target_uri", "concat('payload ', id % 1000) AS payload")
+    warc.write_warc(pages.union(pages.where("id = 1999")).repartition(7), scratch)
+    kinds = warc.read_warc(spark, scratch).groupBy("payload_digest").pivot("record_type", ["response", "revisit"]).count()
+    assert kinds.groupBy("response", "revisit").count().orderBy("revisit").collect() == [(1, 1, 999), (1, 2, 1)]
+
+
+def test_filters_reach_the_reader_and_payloads_are_skipped(tmp_path):
+    record = lambda kind, body: f"WARC/1.1\r\nWARC-Type: {kind}\r\nContent-Length: {len(body)}\r\n\r\n{body}\r\n\r\n"
+    raw = (record("metadata", "m" * 5000) + record("resource", "kept")).encode()
+
+    class Counting(io.BytesIO):
+        taken = 0
+
+        def read(self, size=-1):
+            data = super().read(size)
+            self.taken += len(data)
+            return data
+
+    reader = warc.WarcReader(to_schema("record_type STRING, payload BINARY"), str(tmp_path), False)
+    wanted = EqualTo(("record_type",), "resource")
+    assert list(reader.pushFilters([wanted, EqualTo(("payload_bytes",), 4)])) == [EqualTo(("payload_bytes",), 4)]
+    stream = Counting(raw)
+    assert [r["payload"] for r in reader.records(stream)] == [b"kept"] and stream.taken == 4
