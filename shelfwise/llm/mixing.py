@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.own_columns import with_own_columns
 from shelfwise.sinks.writers import materialize
 from shelfwise.sources.tables import read_table
 
@@ -25,6 +26,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 LONG_SHARE = 0.03  # documents above this share of their source's target are drawn first
+ADDED = ["size", "source_size", "target", "copies"]
 BUCKETS_PER_SIZE = 16  # for up to a million documents; grows with their number
 
 
@@ -65,8 +67,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     may swap their copies.  Empty and null texts have size 0.  Columns of
     ``docs`` with these four names are replaced, others are kept.
     """
-    added = ["size", "source_size", "target", "copies"]
-    kept = [c for c in docs.columns if c not in added]
+    kept = [c for c in docs.columns if c not in ADDED]
     per_size = BUCKETS_PER_SIZE * (1 + docs.count() // 1_000_000)
     bucket = ["_source", "_class", "_part"]
     sized = docs.select(*kept, word_count().alias("size")).withColumns({
@@ -99,7 +100,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     left = F.greatest(F.col("target") - F.coalesce("_taken", F.lit(0)), F.lit(0.0))
     expected = F.when(F.col("_long") | (F.coalesce("_short", F.lit(0)) == 0), even).otherwise(
         F.least(left / F.nullif(F.col("_short"), F.lit(0)), F.lit(float(max_repeats))))
-    return draw(rest, expected).select(*kept, *added)
+    return draw(rest, expected).select(*kept, *ADDED)
 
 
 def _size_class(size: Column) -> Column:
@@ -108,9 +109,12 @@ def _size_class(size: Column) -> Column:
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, each as often as it was drawn, with their columns as they were."""
-    return (mix_sources(docs, **options).where("copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+    """The documents of the mix, each as often as it was drawn, with their columns as they were.
+
+    Texts without words add nothing to a source; they are drawn like the others.
+    """
+    return with_own_columns(docs, ADDED, lambda d: mix_sources(d, **options).where("copies > 0").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

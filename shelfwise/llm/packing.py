@@ -109,10 +109,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, ke
     """Places of all pieces: the columns of :func:`token_pieces` with ``sequence_id`` and ``offset``.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps.  At
-    most ``capacity`` leftovers per class are packed by one task.
+    most ``capacity`` leftovers per class are packed by one task.  With
+    ``keep_ids`` the ids lie aside until all pieces have their places.
     """
-    pieces = materialize(token_pieces(docs, tokenizer, capacity, keep_ids).withColumn(
-        "_class", F.floor(F.lit(capacity) / F.col("length"))), "pieces")
+    pieces = token_pieces(docs, tokenizer, capacity, keep_ids)
+    if keep_ids:
+        with_ids = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()), "piece-ids", compression="zstd")
+        pieces = with_ids.drop("ids")
+    pieces = pieces.withColumn("_class", F.floor(F.lit(capacity) / F.col("length")))
+    pieces = pieces if keep_ids else materialize(pieces, "pieces")
     buckets = BUCKETS * (1 + pieces.count() // 1_000_000)
     pieces = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(buckets)))
     counts = materialize(pieces.groupBy("_class", "_bucket").agg(F.count(F.lit(1)).alias("_n")), "piece-counts")
@@ -141,8 +146,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, ke
     rest = numbered.where("_turn >= _full").select(*columns)
     schema = rest.withColumns({"sequence_id": F.lit(0).cast("bigint"), "offset": F.lit(0).cast("bigint")}).schema
     placed = [*columns, "sequence_id", "offset"]
-    return alone.select(*placed).union(shared.select(*placed)).union(
+    places = alone.select(*placed).union(shared.select(*placed)).union(
         rest.groupBy().applyInPandas(pack_rest, schema))
+    return places.join(with_ids.select("piece", "ids"), "piece").drop("piece") if keep_ids else places
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

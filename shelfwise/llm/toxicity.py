@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.own_columns import with_own_columns
 from shelfwise.sinks.writers import materialize
 from shelfwise.sources.tables import read_table
 
@@ -32,6 +33,7 @@ MAX_TRAINING_DOCS = 20_000
 MAX_TERMS = 300
 MIN_TERM_DOCS = 4
 MIN_CHI_SQUARE = 30.0
+KNOWN_LENGTH = 64  # longer words are restored each time that they occur
 TERM_COST = 9.0  # negative log probability that the next of several spread words is a certain known one
 STEMS = range(3, 8)  # lengths of word beginnings; inflected insults share them
 THRESHOLD = 0.5
@@ -46,7 +48,6 @@ LOOK_ALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou",
 }
-MAX_WORD = 32  # longer mixtures of letters and digits are keys or links, not words
 
 SIGNS = re.escape("".join(LOOK_ALIKES))
 PARTS = re.compile(rf"[a-z{SIGNS}]+")
@@ -113,15 +114,15 @@ class Restorer:
         """The likeliest letters behind one written word (lower case)."""
         if written in self.known:
             return self.known[written]
-        best = {(0, 0): (0.0, "")}
+        best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}  # the letters so far as a linked list
         for run in RUNS.finditer(written):
             sign, n = run[1], len(run[0])
             letters = sign if sign.isalpha() else LOOK_ALIKES.get(sign, "")
             options = [x * k for x in letters for k in ({1, 2} if n > 1 else {1})]
             if not options:  # a separator between spread letters
                 options = [""]
-            step: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in best.items():
+            step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (cost, path) in best.items():
                 for option in options:
                     p, q, total = a, b, cost
                     for ch in option:
@@ -129,12 +130,18 @@ class Restorer:
                         total += self.costs[p, q, c]
                         p, q = q, c
                     if (p, q) not in step or total < step[p, q][0]:
-                        step[p, q] = (total, text + option)
+                        step[p, q] = (total, (path, option))
             best = step
-        word = min((cost + self.costs[a, b, 0], text) for (a, b), (cost, text) in best.items())[1]
-        if len(self.known) >= 100_000:
-            self.known.clear()
-        self.known[written] = word
+        path = min(((cost + self.costs[a, b, 0], path) for (a, b), (cost, path) in best.items()), key=lambda x: x[0])[1]
+        parts = []
+        while path:
+            path, part = path
+            parts.append(part)
+        word = "".join(reversed(parts))
+        if len(written) <= KNOWN_LENGTH:
+            if len(self.known) >= 100_000:
+                self.known.clear()
+            self.known[written] = word
         return word
 
     def words(self, text: str) -> set[str]:
@@ -158,13 +165,13 @@ class Restorer:
             for part in PARTS.findall(bare):
                 if part.isalpha():
                     plain.add(part)
-                elif len(part) <= MAX_WORD and not part.isdigit() and any(ch.isalpha() for ch in part):
+                elif not part.isdigit() and any(ch.isalpha() for ch in part):
                     found.add(self.decode(part))
         if REPEATED.search(lower):
-            found.update(self.decode(w) for w in plain if len(w) <= 4 * MAX_WORD and REPEATED.search(w))
+            found.update(self.decode(w) for w in plain if REPEATED.search(w))
         for spread in SPACED.finditer(lower):
             letters = spread[0].replace(spread[1], "")
-            if not letters.isdigit() and len(letters) <= 4 * MAX_WORD:
+            if not letters.isdigit():
                 found.add(self.decode(letters))
         return plain | {squeeze(w) for w in found}
 
@@ -301,8 +308,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAININ
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null rows are left out).
     Held-out documents never take part.  At most ``max_docs`` labelled
-    documents are used, chosen by a hash of their id; of documents that share
-    their smallest word sequence hash, as copies do, one counts.
+    documents are used, chosen by a hash of their id; of equally labelled ones
+    that share their smallest word sequence hash, as copies do, the one with the
+    smallest id counts.  The regression knows the ``MAX_TERMS`` words and
+    beginnings that tell toxic texts best.
     """
     costs = trigram_costs([(r.gram, r.n) for r in count_character_trigrams(docs).collect()])
     chosen = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
@@ -312,14 +321,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAININ
     def restored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer = Restorer(costs)
         for batch in batches:
-            yield pd.DataFrame({"copy_key": [copy_key(t) for t in batch["text"]], "toxic": batch["toxic"],
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "copy_key": [copy_key(t) for t in batch["text"]], "toxic": batch["toxic"],
                                 "traits": [sorted({x for w in restorer.words(t) for x in traits(w)}) for t in batch["text"]]})
 
     rows = materialize(
         docs.select("doc_id", F.col("text").cast("string")).where("text IS NOT NULL")
-        .join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-        .mapInPandas(restored, "copy_key BIGINT, toxic INT, traits ARRAY<STRING>")
-        .dropDuplicates(["copy_key"]), "toxicity-training")
+        .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
+        .mapInPandas(restored, "doc_id BIGINT, copy_key BIGINT, toxic INT, traits ARRAY<STRING>")
+        .groupBy("copy_key", "toxic").agg(F.min(F.struct("doc_id", "traits")).getField("traits").alias("traits")), "toxicity-training")
     total = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
     n, toxic = total.n, total.toxic or 0
     if not 0 < toxic < n:
@@ -335,7 +344,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAININ
         .orderBy(F.desc("chi_square"), "trait").limit(MAX_TERMS).collect())]
     place = {w: i for i, w in enumerate(terms)}
     wanted = F.lit(terms) if terms else F.array().cast("array<string>")
-    sample = rows.select("copy_key", "toxic", F.array_intersect("traits", wanted).alias("terms")).orderBy("copy_key").collect()
+    sample = rows.select("copy_key", "toxic", F.array_intersect("traits", wanted).alias("terms")).orderBy("copy_key", "toxic").collect()
     x, y = np.zeros((len(sample), len(terms) + 1)), np.zeros(len(sample))
     for i, row in enumerate(sample):
         y[i] = row.toxic
@@ -381,5 +390,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below ``threshold``, with their columns as they were."""
-    return score_toxicity(docs, fit_toxicity(docs, labels)).where(F.col("score") < threshold).select(*docs.columns)
+    """The documents that score below ``threshold``, with their columns as they were.
+
+    Null and empty texts stay.  Where ``labels`` tell nothing, all documents stay.
+    """
+    model = fit_toxicity(docs, labels)
+    if not model.weights:
+        return docs
+    return with_own_columns(docs, ["score"], lambda d: score_toxicity(d, model).where(F.col("score") < threshold))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -27,10 +29,30 @@ def test_disguised_insults_are_restored(model):
     words = toxicity.Restorer(model.costs).words
     # Made-up insults in the disguises that the module describes.
     for text, word in [("a m0r0n", "moron"), ("1d10t!", "idiot"), ("s t u p i d", "stupid"), ("i.d.i.o.t", "idiot"),
-                       ("looooser", "loser"), ("iiddiioott", "idiot")]:
+                       ("looooser", "loser"), ("iiddiioott", "idiot"), ("m" + "0" * 40 + "ron", "moron"), ("l" + "o" * 300 + "ser", "loser")]:
         assert word in words(text), text
 
 
+def test_decoding_finds_the_likeliest_of_all_readings(model):
+    restorer = toxicity.Restorer(model.costs)
+    for written in ("m0r0n", "1d10t", "6l4*s", "llo0s3r", "a*b*c*", "6" * 3 + "1"):
+        runs = [(m[1], len(m[0])) for m in toxicity.RUNS.finditer(written)]
+        ways = [[x * k for x in (sign if sign.isalpha() else toxicity.LOOK_ALIKES[sign]) for k in ({1, 2} if n > 1 else {1})] for sign, n in runs]
+
+        def cost(word: str) -> float:
+            c = [0, 0, *[ord(ch) - 96 for ch in word], 0]
+            return sum(model.costs[c[i - 2], c[i - 1], c[i]] for i in range(2, len(c)))
+
+        assert cost(restorer.decode(written)) == pytest.approx(min(cost("".join(way)) for way in itertools.product(*ways)))
+
+
+def test_nothing_is_dropped_where_labels_tell_nothing(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "own") for i in range(9)], ODD)
+    for labels in ([], [(i, 1) for i in range(9)]):
+        kept = toxicity.drop_toxic(docs, spark.createDataFrame(labels, "doc_id BIGINT, toxic INT"))
+        assert sorted(kept.collect()) == sorted(docs.collect())
+
+
 def test_insults_among_other_spread_words_count_as_written_plainly(model):
     score = model.scorer()
     # Made-up insults.
