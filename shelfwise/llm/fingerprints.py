@@ -1,7 +1,8 @@
 """Document fingerprints by order minwise hashing.
 
-A text is a row of tokens, words cut to a few characters.  Sequences of three
-tokens are numbered by occurrence and hashed; the hashes fall into bins, and
+A text is a row of tokens: words, or single characters in scripts without
+spaces.  Long words, such as encoded data, are cut after certain characters, so
+that an insertion changes only the tokens near it.  Sequences of three tokens are numbered by occurrence and hashed; the hashes fall into bins, and
 each bin selects its two smallest.  The selected pair is hashed in the order
 in which it stands in the text, so moving passages around changes the
 fingerprint as well as exchanging them: the share of equal bins follows the
@@ -16,7 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = r"[^\s]{1,12}\s*|\s+"
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+LETTER = rf"[^\s{UNSPACED}]"
+# In order: a character without spaces around it, a short word, a part of a long one up to a cut, what has no cut, white space.
+TOKEN = rf"[{UNSPACED}]\s*|{LETTER}{{1,12}}+(?!{LETTER})\s*|{LETTER}{{2,30}}?[ae05AEаеАЕαε]\s*|{LETTER}{{1,12}}\s*|\s+"
 BIN_BITS = 6  # 64 bins
 PLACE_BITS = 24  # hashes keep the 40 bits above a token's place
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import random
 import re
 import zlib
 
@@ -104,6 +105,16 @@ def test_fingerprints_follow_order(spark):
     assert like[1] == 1 and 0.3 < like[2] < 0.8 and like[3] < 0.1 and like[4:] == [0, 0, 0, 0]
 
 
+def test_an_insertion_changes_few_tokens_of_unspaced_text(spark):
+    draw = random.Random(5)
+    chinese = "".join(chr(draw.randrange(0x4e00, 0x9000)) for _ in range(4000))
+    encoded = base64.b64encode(draw.randbytes(30_000)).decode()
+    for text in (chinese, encoded):
+        pair = spark.createDataFrame([(text, "x" + text)], "a STRING, b STRING")
+        found = fingerprints.with_fingerprint(fingerprints.with_fingerprint(pair, "a", "fa"), "b", "fb")
+        assert found.select(fingerprints.likeness(F.col("fa"), F.col("fb"))).first()[0] > 0.9
+
+
 def test_targets_are_shared_by_weight_up_to_the_limit(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 100), (None, 0)], "source STRING, source_size BIGINT")
     target = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
