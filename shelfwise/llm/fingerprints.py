@@ -17,10 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-LETTER = rf"[^\s{UNSPACED}]"
-# In order: a character without spaces around it, a short word, a part of a long one up to a cut, what has no cut, white space.
-TOKEN = rf"[{UNSPACED}]\s*|{LETTER}{{1,12}}+(?!{LETTER})\s*|{LETTER}{{2,30}}?[ae05AEаеАЕαε]\s*|{LETTER}{{1,12}}\s*|\s+"
+LETTER = r"[!-\u0DFF]"  # signs of scripts with spaces; those above, such as Thai and Chinese, stand alone
+# In order: a short word, a sign that stands alone, a part of a long word up to a cut, what has no cut, white space.
+TOKEN = rf"{LETTER}{{1,12}}+(?!{LETTER})\s*|[^\s!-\u0DFF]\s*|{LETTER}{{2,30}}?[ae05AEаеАЕαε]\s*|{LETTER}{{1,12}}\s*|\s+"
 BIN_BITS = 6  # 64 bins
 PLACE_BITS = 24  # hashes keep the 40 bits above a token's place
 
