@@ -35,14 +35,14 @@ SURROGATE_KEY = "corpus"  # jobs on real data pass a secret of their own
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63})+",
     "ip": rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d)",
-    "ipv6": rf"(?<![\w:.])(?=[\dA-Fa-f:]{{0,39}}\d)(?:(?:{HEX_GROUP}:){{7}}{HEX_GROUP}|(?:{HEX_GROUP}:){{1,6}}(?::{HEX_GROUP}){{1,6}})(?![\w:])",
+    "ipv6": rf"(?<![\w:.])(?={HEX_GROUP}:)(?=[\dA-Fa-f:]{{0,39}}\d)(?:(?:{HEX_GROUP}:){{7}}{HEX_GROUP}|(?:{HEX_GROUP}:){{1,6}}(?::{HEX_GROUP}){{1,6}})(?![\w:])",
     # International numbers; (555) 123-4567, also after a national 8; 555 123 4567; and groups that begin with 0.
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:8 ?)?\(\d{3}\) ?\d{3}[ .-](?:\d{4}|\d{2}[ .-]\d{2})"
              r"|(?<!\d[ .-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![ .-]\d)|(?<!\d[ .-])0\d{1,3}(?: \d{2,4}){2,4})(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w.-])\d{4}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})(?!\w)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?:\d{11,30}|[A-Z]{4}\d{7,26}|(?: [A-Z0-9]{4}){3,7}(?: [A-Z0-9]{1,3})?)(?!\w)",
-    "name": rf"(?<!\p{{L}})(?:{ANY_TITLE})\.? {NAME_PART}(?: {NAME_PART}){{0,3}}",
+    "name": rf"(?<!\p{{L}})(?=[{''.join(sorted({t[0] for titles in TITLES.values() for t in titles}))}])(?:{ANY_TITLE})\.? {NAME_PART}(?: {NAME_PART}){{0,3}}",
 }
 ANY = "|".join(PATTERNS.values())
 GIVEN = {
