@@ -9,13 +9,13 @@ mandatory trigrams run on all texts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from re import _constants as node
 from re import _parser as parser
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.expressions import once
 from shelfwise.sources.tables import read_table
 
 # kind: (expression, group whose length counts, least length).  The first three are the base kinds.
@@ -98,11 +98,6 @@ def candidate_texts(texts: DataFrame, rules: dict[str, tuple[str, int, int]]) ->
             .groupBy("text_key").agg(F.collect_set("kind").alias("kinds")))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is used."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def _running_sums(lengths: Column) -> Column:
     """Sums of an array of numbers up to and including each of them.
 
@@ -113,7 +108,7 @@ def _running_sums(lengths: Column) -> Column:
         lambda acc, n: F.struct((acc["at"] + n).alias("at"), F.concat(acc["sums"], F.array(acc["at"] + n)).alias("sums")), lambda acc: acc["sums"])
     total = lambda values: F.aggregate(values, F.lit(0), lambda acc, n: acc + n)
     chunks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(lengths), F.lit(1)), F.lit(CHUNK)), lambda at: F.slice(lengths, at, CHUNK))
-    return _once(chunks, lambda parts: _once(sums(F.transform(parts, total), F.lit(0)), lambda ends: F.flatten(
+    return once(chunks, lambda parts: once(sums(F.transform(parts, total), F.lit(0)), lambda ends: F.flatten(
         F.transform(parts, lambda part, i: sums(part, F.when(i > 0, F.get(ends, i - 1)).otherwise(0))))))
 
 
@@ -131,7 +126,7 @@ def _spans(text: Column, kind: str, order: int, rule: tuple[str, int, int]) -> C
         return F.transform(F.filter(spans, lambda s: s["part"] >= least), lambda s: F.struct(
             s["start"].alias("start"), s["order"].alias("order"), s["kind"].alias("kind"), s["end"].alias("end")))
 
-    return F.when(text.rlike(pattern), _once(found, places)).otherwise(F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>"))
+    return F.when(text.rlike(pattern), once(found, places)).otherwise(F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>"))
 
 
 def find_secrets(docs: DataFrame, rules: dict[str, tuple[str, int, int]] = RULES) -> DataFrame:

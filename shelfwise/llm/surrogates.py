@@ -14,9 +14,12 @@ entity had to draw again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.expressions import once
 from shelfwise.sinks.writers import materialize
 from shelfwise.sources.tables import read_table
 
@@ -86,49 +89,63 @@ def _pick(values: list[str], at: Column) -> Column:
 
 def surrogate_of(entity: Column, key: str, attempt: Column) -> Column:
     """The surrogate of an entity as written; ``attempt`` counts its earlier draws that clashed."""
-    identity = identity_of(entity)
-    drawn = lambda value: F.sha2(F.concat_ws("|", F.lit(key), value, attempt.cast("string")), 256)
-    digest = drawn(identity)
-
+    known = F.struct(entity.alias("entity"), identity_of(entity).alias("identity"), attempt.alias("attempt"))
+    hashed = lambda *values: F.sha2(F.concat_ws("|", F.lit(key), *values), 256)
+    return once(known, lambda e: once(hashed(e["identity"], e["attempt"].cast("string")), lambda digest: (
+        F.when(e["entity"].contains("@"), _email(e["entity"], digest))
+        .when(e["entity"].rlike(rf"\A{PATTERNS['ip']}\z"), F.concat_ws(
+            ".", (_draw(digest, 0, 223) + 1).cast("string"), *[_draw(digest, i, 256).cast("string") for i in (1, 2, 3)]))
+        .when(e["entity"].rlike(r"\d"), _respelt(e["entity"], digest))
+        .otherwise(_name(e, digest, hashed)))))
+
+
+def _respelt(entity: Column, digest: Column) -> Column:
+    """Other digits and letters in the same layout."""
     letters = F.when(entity.contains(":"), 6).otherwise(26)  # IPv6 addresses hold a to f
 
     def character(ch: Column, i: Column) -> Column:
         # Letters and digits are counted without the punctuation between them.
         place = F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), r"[^\p{L}\d]", ""))
-        # Country codes and the network digit of cards stay.
-        kept = (entity.rlike(r"\A(?:\+|\d{4}[ -]?\d{4}[ -]?\d{4}|\d{4}[ -]\d{6}|8 ?\()") & (place == 1)) | (entity.rlike(r"\A[A-Z]{2}\d{2}") & (place <= 2))
-        return (F.when(kept, ch).when(ch.rlike(r"\d"), _draw(digest, place, 10).cast("string"))
-                .when(ch.rlike(r"\p{Lu}"), _pick(list(LETTERS.upper()), _draw(digest, place, 26) % letters))
-                .when(ch.rlike(r"\p{L}"), _pick(list(LETTERS), _draw(digest, place, 26) % letters)).otherwise(ch))
+        # Country codes, the national 8 and the network digit of cards stay.
+        kept = lambda at: (entity.rlike(r"\A(?:\+|\d{4}[ -]?\d{4}[ -]?\d{4}|\d{4}[ -]\d{6}|8 ?\()") & (at == 1)) | (
+            entity.rlike(r"\A[A-Z]{2}\d{2}") & (at <= 2))
+        return once(place, lambda at: F.when(kept(at), ch).when(ch.rlike(r"\d"), _draw(digest, at, 10).cast("string"))
+                    .when(ch.rlike(r"\p{Lu}"), _pick(list(LETTERS.upper()), _draw(digest, at, 26) % letters))
+                    .when(ch.rlike(r"\p{L}"), _pick(list(LETTERS), _draw(digest, at, 26) % letters)).otherwise(ch))
+
+    return F.array_join(F.transform(F.split(entity, ""), character), "")
+
 
-    spelt = lambda text: F.array_join(F.transform(F.split(text, ""), character), "")
-    email = F.concat(spelt(F.lower(F.substring_index(entity, "@", 1))), F.lit("@"),
-                     *[_pick(list(LETTERS), _draw(digest, 20 + i, 26)) for i in range(6)], F.lit(".example.org"))
-    ip = F.concat_ws(".", (_draw(digest, 0, 223) + 1).cast("string"), *[_draw(digest, i, 256).cast("string") for i in (1, 2, 3)])
+def _email(entity: Column, digest: Column) -> Column:
+    return F.concat(_respelt(F.lower(F.substring_index(entity, "@", 1)), digest), F.lit("@"),
+                    *[_pick(list(LETTERS), _draw(digest, 20 + i, 26)) for i in range(6)], F.lit(".example.org"))
 
+
+def _name(e: Column, digest: Column, hashed: Callable[..., Column]) -> Column:
+    """A name with the title, gender, script and capitals of ``e``; equal surnames stay equal."""
+    entity, attempt, words = e["entity"], e["attempt"], F.split(e["identity"], " ")
     title = F.regexp_extract(entity, r"\A\p{L}+\.? ", 0)
-    words = F.split(identity, " ")
-    surname = F.element_at(words, -1)
     titled = lambda gender: title.rlike(rf"(?i)\A(?:{'|'.join(TITLES[gender])})[. ]")
-
-    def name(script: str) -> Column:
-        given, family = digest, F.sha2(F.concat_ws("|", F.lit(key), surname), 256)
-        alone = F.sha2(F.concat_ws("|", F.lit(key), surname, F.when(attempt > 0, attempt).cast("string")), 256)
-        source = F.when(F.size(words) > 1, family).otherwise(alone)
-        last = F.initcap(F.concat(*[_pick(SYLLABLES[script], _draw(source, i, 32)) for i in range(5)]))
-        male, female = (_pick(GIVEN[script, gender], _draw(given, 0, 12)) for gender in ("male", "female"))
-        first = F.when(titled("female") | (titled("either") & (_draw(given, 1, 2) == 0)), female).otherwise(male)
-        first = F.when(F.element_at(words, 1).contains("."), F.concat(F.substring(first, 1, 1), F.lit("."))).otherwise(first)
+    by_script = lambda values: F.when(entity.rlike(r"\p{IsCyrillic}"), F.lit(values["cyrillic"])).when(
+        entity.rlike(r"\p{IsGreek}"), F.lit(values["greek"])).otherwise(F.lit(values["latin"]))
+    female = titled("female") | (titled("either") & (_draw(digest, 1, 2) == 0))
+    given = {gender: by_script({s: names for (s, g), names in GIVEN.items() if g == gender}) for gender in ("male", "female")}
+    surname = F.element_at(words, -1)
+    # A surname by itself draws again when it clashes; after given names these do.
+    source = F.when((F.size(words) > 1) | (attempt == 0), hashed(surname)).otherwise(hashed(surname, attempt.cast("string")))
+    parts = F.struct(by_script(SYLLABLES).alias("syllables"), F.when(female, given["female"]).otherwise(given["male"]).alias("given"),
+                     source.alias("source"), F.element_at(words, 1).contains(".").alias("initial"), (F.size(words) > 1).alias("full"))
+
+    def written(p: Column) -> Column:
+        spell = lambda source, places: F.initcap(F.concat(*[F.element_at(p["syllables"], _draw(source, i, 32) + 1) for i in places]))
+        last = spell(p["source"], range(5))
+        first = F.element_at(p["given"], _draw(digest, 0, 12) + 1)
+        first = F.when(p["initial"], F.concat(F.substring(first, 1, 1), F.lit("."))).otherwise(first)
         # Draws beyond the list of given names add a second one.
-        second = F.when(attempt > 0, F.initcap(F.concat(*[_pick(SYLLABLES[script], _draw(given, i, 32)) for i in (5, 6)])))
-        return F.when(F.size(words) > 1, F.concat_ws(" ", first, second, last)).otherwise(last)
+        return F.when(p["full"], F.concat_ws(" ", first, F.when(attempt > 0, spell(digest, (5, 6))), last)).otherwise(last)
 
-    written = (F.when(entity.rlike(r"\p{IsCyrillic}"), name("cyrillic")).when(entity.rlike(r"\p{IsGreek}"), name("greek"))
-               .otherwise(name("latin")))
     capitals = (entity == F.upper(entity)) & entity.rlike(r" \p{L}{2}")
-    named = F.concat(title, F.when(capitals, F.upper(written)).otherwise(written))
-    return (F.when(entity.contains("@"), email).when(entity.rlike(r"\A[\d]+\.[\d.]+\z") & entity.rlike(rf"\A{PATTERNS['ip']}\z"), ip)
-            .when(entity.rlike(r"\d"), spelt(entity)).otherwise(named))
+    return F.concat(title, once(once(parts, written), lambda name: F.when(capitals, F.upper(name)).otherwise(name)))
 
 
 def entities_of(text: Column) -> Column:
