@@ -23,11 +23,10 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import runs as R
-from shelfwise.operators import stock as ST
 from shelfwise.operators.catalog import catalog_report, labelled
 from shelfwise.operators.diff import label_changes
 from shelfwise.plans.catalog import CHANGE_REPORT_COLUMNS
@@ -85,12 +84,9 @@ def publish_stock_report(spark: SparkSession, tables: str, out: str, run_id: int
     from shelfwise.plans.stock import report_for_run
     t = Tables(spark, tables)
     run, _ = _run_and_time(t, run_id)
-    report = report_for_run(t, run).drop("run_id")
-    append_run(report, f"{out}/history", run)
-    rows = ST.one_per_position(R.rows_of_run(t.stock_rows, run))
-    ids = R.rows_of_run(t.assortment, run).select("run_id", "id").distinct()
-    dropped = ST.triage(rows, ids).groupBy("reason").count()
-    counts = {r.reason: r["count"] for r in dropped.collect()}
+    dropped = Observation()
+    append_run(report_for_run(t, run, dropped).drop("run_id"), f"{out}/history", run)
+    counts = {reason: n for reason, n in dropped.get.items() if n}
     spark.createDataFrame(sorted(counts.items()), "reason string, rows bigint") \
         .write.mode("overwrite").parquet(f"{out}/dropped/run_id={run}")
     return {"run_id": run, "dropped": counts}

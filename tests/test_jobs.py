@@ -58,6 +58,18 @@ def test_rerun_replaces_only_its_partition(spark, sf0001, scratch):
     assert per_run[completed[-2]] == stock_report(spark, sf0001, completed[-2]).count()
 
 
+@pytest.mark.parametrize("data", ["sf0001", "odd"])
+def test_stock_report_job_counts_what_it_drops(spark, request, scratch, data):
+    from shelfwise.plans.stock import stock_report, stock_report_drop_counts
+    tables = request.getfixturevalue(data)
+    _, completed = _runs(spark, tables)
+    result = J.publish_stock_report(spark, tables, scratch, completed[-1])
+    expected = {r.reason: r.rows for r in stock_report_drop_counts(spark, tables).where(F.col("run_id") == completed[-1]).collect()}
+    assert result["dropped"] == expected
+    written = spark.read.parquet(f"{scratch}/history").select(*stock_report(spark, tables, completed[-1]).columns)
+    assert sorted(map(repr, written.collect())) == sorted(map(repr, stock_report(spark, tables, completed[-1]).collect()))
+
+
 def test_state_keeps_codes_exactly(spark, scratch):
     # Made-up codes: leading zeros, padding, empty text and a missing code.
     rows = [("00042", 1.0), (" 0042 ", 2.0), ("", 3.0), (None, 4.0), ("ё-01,2", 5.0)]
