@@ -72,10 +72,20 @@ def document_fields(docs: DataFrame) -> DataFrame:
         F.size(F.json_object_keys("body")).alias("key_count"))
 
 
-def document_lines(docs: DataFrame) -> DataFrame:
-    """One row per position line of every document that has position lines."""
+def posted_documents(entity_rows: DataFrame, *entity_types: str) -> DataFrame:
+    """Valid documents of the given types that count (``applicable`` is not false), with their ``moment``."""
+    docs = valid_documents(entity_rows.where(F.col("entity_type").isin(*entity_types)))
+    return (docs.where(F.coalesce(field(F.col("doc"), "applicable", "boolean"), F.lit(True)))
+            .withColumn("moment", parse_moment(field(F.col("doc"), "moment", "string"))))
+
+
+def document_lines(docs: DataFrame, *keep: str) -> DataFrame:
+    """One row per position line of every document that has position lines.
+
+    ``keep`` names columns of ``docs`` that each line repeats, after its own.
+    """
     rows = field(F.col("doc"), "positions.rows", POSITION_TYPE)
-    lines = docs.select("entity_type", field(F.col("doc"), "id", "string").alias("document_id"),
+    lines = docs.select("entity_type", field(F.col("doc"), "id", "string").alias("document_id"), *keep,
                         F.posexplode(rows).alias("i", "line"))
     price = F.col("line.price") / 100.0
     return lines.select(
@@ -84,7 +94,7 @@ def document_lines(docs: DataFrame) -> DataFrame:
         F.col("line.assortment.meta.type").alias("item_type"),
         F.col("line.quantity").alias("quantity"), price.alias("price"),
         F.col("line.discount").alias("discount"), F.col("line.vat").alias("vat"),
-        (F.col("line.quantity") * price * (1 - F.col("line.discount") / 100.0)).alias("line_total"))
+        (F.col("line.quantity") * price * (1 - F.col("line.discount") / 100.0)).alias("line_total"), *keep)
 
 
 def top_level_columns(docs: DataFrame) -> list[str]:
