@@ -16,6 +16,7 @@ Command line::
     python -m shelfwise.jobs price-list --tables <dir> --out <dir> --folder <id>
     python -m shelfwise.jobs price-lists --tables <dir> --out <dir>
     python -m shelfwise.jobs documents --tables <dir> --out <dir>
+    python -m shelfwise.jobs release --tables <dir> --out <dir> [--run <id>]
 """
 
 from __future__ import annotations
@@ -49,6 +50,11 @@ def _run_and_time(t: Tables, run_id: int | None, require_completed: bool = True)
     return run, row.started_at
 
 
+def completed_run(t: Tables, run_id: int | None) -> int:
+    """The given run (default: the latest completed one), refused unless it is completed."""
+    return _run_and_time(t, run_id)[0]
+
+
 def publish_change_report(spark: SparkSession, tables: str, out: str, run_id: int | None = None,
                           products_table: str | None = None, labels: bool = False) -> dict:
     """Label a completed run's catalog report against the stored state and publish it.
@@ -183,7 +189,7 @@ def main(argv: list[str] | None = None) -> None:
     from shelfwise.session import build_session
     p = argparse.ArgumentParser(prog="shelfwise.jobs")
     p.add_argument("job", choices=["change-report", "stock-report", "in-stock-report", "catalog-report",
-                                   "folder-export", "price-list", "price-lists", "documents"])
+                                   "folder-export", "price-list", "price-lists", "documents", "release"])
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--run", type=int)
@@ -207,6 +213,9 @@ def main(argv: list[str] | None = None) -> None:
         print(export_folder_price_list(spark, a.tables, a.out, a.folder, a.run))
     elif a.job == "price-lists":
         print(export_all_price_lists(spark, a.tables, a.out, a.run))
+    elif a.job == "release":
+        from shelfwise.releases import publish_release
+        print({"released": publish_release(spark, a.tables, a.out, a.run)})
     else:
         print(land_documents(spark, a.tables, a.out))
 
