@@ -104,6 +104,8 @@ def shipment_cost_fifo(spark: SparkSession, root: str) -> DataFrame:
                      F.col("quantity").cast(EXACT).alias("units"),
                      F.coalesce("line_total", F.lit(0.0)).cast(EXACT).alias("paid")))
     rows = running_within(lines, ["entity_type", "item_id"], _in_turn(), sums={"end": "units", "spent": "paid"})
+    # Back to the narrower type, which leaves room for the digits of differences.
+    rows = rows.withColumns({c: F.col(c).cast(EXACT) for c in ("end", "spent")})
     start = F.col("end") - F.col("units")
     lot = F.struct(start.alias("start"), "end", (F.col("spent") - F.col("paid")).alias("spent"),
                    (F.coalesce("line_total", F.lit(0.0)) / F.col("quantity")).alias("unit_cost"))
@@ -115,12 +117,13 @@ def shipment_cost_fifo(spark: SparkSession, root: str) -> DataFrame:
     # Where one purchase ends and the next starts, both give the same cost, so ties need no order.
     placed = running_within(points.select("*", "edge.*").drop("edge"), ["item_id"], ["at"], latest={"within": "lot"}).where("sign <> 0")
     upto = F.when(F.col("within").isNotNull(), F.least("at", "within.end"))
-    total = lambda c: F.coalesce(F.sum(F.col("sign") * c), F.lit(0))
+    # Negated, not multiplied: products of wide decimals lose digits.
+    total = lambda c: F.coalesce(F.sum(F.when(F.col("sign") > 0, c).otherwise(-c)), F.lit(0))
     costs = placed.groupBy("pos", "line_no", "item_id", "quantity", "line_total", "units").agg(
         total(upto).alias("covered"),
         (total(F.col("within.spent")).cast("double")
          + total((upto - F.col("within.start")).cast("double") * F.col("within.unit_cost"))).alias("cost"))
-    profit = F.when(F.col("covered") >= F.col("units"), F.col("line_total") - F.col("cost"))
+    profit = F.when(_six(F.col("units") - F.col("covered")) <= 0, F.col("line_total") - F.col("cost"))
     return costs.select("pos", "line_no", "item_id", _six(F.col("quantity")).alias("quantity"), _six(F.col("covered")).alias("covered_qty"),
                         _six(F.col("cost")).alias("cost"), _six(F.col("line_total")).alias("revenue"), _six(profit).alias("profit"))
 

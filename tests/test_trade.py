@@ -79,6 +79,14 @@ def test_shipments_are_covered_up_to_what_was_bought(spark, busy):
     assert all((r.profit is None) == (r.covered_qty < r.quantity) for r in rows)
 
 
+def test_small_fractions_of_a_purchase_are_covered(spark, tmp_path):
+    docs = [("supply", 1, 0, json.dumps({"id": "s", "positions": {"rows": [line("a", 1, 900)]}}))]
+    docs += [("demand", 1, k, json.dumps({"id": f"d{k}", "positions": {"rows": [line("a", 0.333333333, 1500)]}})) for k in range(4)]
+    spark.createDataFrame(docs, "entity_type STRING, run_id BIGINT, pos BIGINT, body STRING").write.parquet(f"{tmp_path}/entity_rows.parquet")
+    rows = T.shipment_cost_fifo(spark, str(tmp_path)).orderBy("pos").collect()
+    assert [(r.cost, r.profit) for r in rows] == [(3.0, 2.0)] * 3 + [(0.0, None)]
+
+
 def test_latest_values_reach_over_partitions(spark):
     rows = spark.range(3000).select((F.col("id") % 3 == 0).alias("g"), "id", F.when(F.col("id") % 1000 == 0, F.col("id")).alias("mark"))
     got = running_within(rows, ["g"], ["id"], latest={"seen": "mark"}, partitions=16).collect()
