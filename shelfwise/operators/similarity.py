@@ -1,19 +1,20 @@
 """Near-duplicate names by Jaccard similarity of character 3-gram sets.
 
-Candidate pairs come from exact prefix filtering rather than from comparing
-all pairs: grams are ordered by global frequency (rarest first), and two sets
-with Jaccard similarity >= t must share a gram among the first
-``n - ceil(t * n) + 1`` grams of each.  Only those prefix grams are joined,
-sizes must satisfy ``min >= t * max``, and every candidate is verified
-exactly.  Names are deduplicated before pairing; items sharing one
-normalised name are expanded into pairs only at the end.  The items and the
-distinct names with their gram sets feed several branches, so both are
-written once as tables.
+Candidate pairs come from an exact filter rather than from comparing all pairs.
+Two sets of similarity t or more differ in few grams.  When all possible grams
+are dealt to one part more than that, such sets agree in at least one part, so
+names are joined by what they hold of each part.  A part holds several grams
+of a name, hence few names share one, however many names have a word in common.
+Names that differ in too many of 64 parity bits are dropped within that join,
+and every candidate left is verified exactly.  Names are deduplicated before
+pairing; items sharing one normalised name are expanded into pairs only at the
+end.  The items and the distinct names with their gram sets feed several
+branches, so both are written once as tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.sinks.writers import materialize
@@ -27,6 +28,35 @@ def trigram_set(text: Column) -> Column:
         F.array().cast("array<string>"))
 
 
+def most_different(n: Column, m: Column, threshold_tenths: int) -> Column:
+    """How many grams may be in only one of two sets of ``n`` and ``m`` grams that are similar enough."""
+    return F.floor((n + m) * (10 - threshold_tenths) / (10 + threshold_tenths) + 1e-9)
+
+
+def candidate_names(names: DataFrame, threshold_tenths: int) -> DataFrame:
+    """Pairs (a, b) of ``names`` (``node``, ``grams``, ``n``), among them all that are similar enough.
+
+    The number of parts follows from the size of the smaller set of a pair, so
+    a name is dealt once for each number that it can meet.
+    """
+    t = threshold_tenths
+    parts = lambda n: most_different(n, F.floor(n * 10 / t + 1e-9), t) + 1
+    hashed = names.select("node", "n", F.transform("grams", lambda g: F.xxhash64(g)).alias("hashes"))
+    parity = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda x, h: x.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftrightunsigned(h, 32), F.lit(64)).cast("int"))))
+    dealt = (hashed.withColumn("parity", parity)
+             .withColumn("parts", F.explode(F.sequence(parts(F.ceil(F.col("n") * t / 10 - 1e-9)), parts(F.col("n")))))
+             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))))
+    held = F.aggregate(F.filter("hashes", lambda h: F.pmod(h, F.col("parts")) == F.col("part")),
+                       F.lit(0).cast("bigint"), lambda x, h: x.bitwiseXOR(h))
+    dealt = dealt.select("parts", "part", held.alias("held"), "node", "n", "parity")
+    side = lambda s: dealt.select("parts", "part", "held", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "parity")])
+    return (side("a").join(side("b"), ["parts", "part", "held"])
+            .where((F.col("node_a") < F.col("node_b"))
+                   & (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= most_different(F.col("n_a"), F.col("n_b"), t)))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
 def similar_name_pairs(items: DataFrame, threshold_tenths: int = 9) -> DataFrame:
     """Pairs (id_a < id_b) whose name gram sets have Jaccard >= threshold.
 
@@ -37,27 +67,13 @@ def similar_name_pairs(items: DataFrame, threshold_tenths: int = 9) -> DataFrame
     names = materialize(items.select("norm_name").distinct()
                         .withColumn("grams", trigram_set(F.col("norm_name")))
                         .withColumn("n", F.size("grams"))
-                        .where(F.col("n") > 0), "name-grams")
-    exploded = names.select("norm_name", "n", F.explode("grams").alias("gram"))
-    freq = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    w = Window.partitionBy("norm_name").orderBy("freq", "gram")
+                        .where(F.col("n") > 0)
+                        .withColumn("node", F.monotonically_increasing_id()), "name-grams")
     t = threshold_tenths
-    prefix_len = F.col("n") - F.floor((F.col("n") * t + (10 - 1)) / 10) + 1
-    prefixes = (exploded.join(freq, "gram")
-                .withColumn("rank", F.row_number().over(w))
-                .where(F.col("rank") <= prefix_len)
-                .select("gram", "norm_name", "n"))
-    a = prefixes.select("gram", F.col("norm_name").alias("name_a"), F.col("n").alias("n_a"))
-    b = prefixes.select("gram", F.col("norm_name").alias("name_b"), F.col("n").alias("n_b"))
-    candidates = (a.join(b, "gram")
-                  .where((F.col("name_a") < F.col("name_b"))
-                         & (F.least("n_a", "n_b") * 10 >= F.greatest("n_a", "n_b") * t))
-                  .select("name_a", "name_b").distinct())
-    ga = names.select(F.col("norm_name").alias("name_a"), F.col("grams").alias("g_a"))
-    gb = names.select(F.col("norm_name").alias("name_b"), F.col("grams").alias("g_b"))
+    ga, gb = (names.select(F.col("node").alias(s), F.col("norm_name").alias(f"name_{s}"), F.col("grams").alias(f"g_{s}")) for s in "ab")
     sim = (F.size(F.array_intersect("g_a", "g_b")).cast("double")
            / F.size(F.array_union("g_a", "g_b")))
-    verified = (candidates.join(ga, "name_a").join(gb, "name_b")
+    verified = (candidate_names(names, t).join(ga, "a").join(gb, "b")
                 .select("name_a", "name_b", sim.alias("similarity"))
                 .where(F.col("similarity") * 10 >= t))
     ids_a = items.select(F.col("norm_name").alias("name_a"), F.col("id").alias("x"))

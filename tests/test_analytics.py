@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import collections
 import os
+import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.functions.text import normalize_name
 from shelfwise.operators.components import connected_components, groups_by_value
+from shelfwise.operators.similarity import candidate_names, similar_name_pairs, trigram_set
 from shelfwise.plans import analytics as A
 from shelfwise.plans import sql_parts as S
 from tests.compare import assert_same_rows, duckdb_rows
@@ -217,3 +220,18 @@ def test_anomaly_flags_cover_latest_movers(spark, sf001):
 
 if not os.environ.get("TEST_DATA_DIR"):
     raise RuntimeError("TEST_DATA_DIR must name the test data folder")
+
+
+def test_names_with_common_words_bring_few_candidates(spark):
+    # Made-up names: many share their words, few are nearly the same.
+    draw = random.Random(4)
+    names = {f"контейнер {draw.choice(['большой', 'складной'])} универсальный {draw.randrange(10**4):04} {draw.randrange(10**8):08} мм" for _ in range(300)}
+    names = sorted(names | {n.replace(" мм", " м") for n in list(names)[:40]} | {"а", "абв", "абвг", "абвгд", "аааа", "ааааа"})
+    grams = [{n[i:i + 3] for i in range(len(n) - 2)} for n in names]
+    alike = {(str(i).zfill(3), str(j).zfill(3)) for j in range(len(names)) for i in range(j)
+             if grams[i] and grams[j] and 10 * len(grams[i] & grams[j]) >= 9 * len(grams[i] | grams[j])}
+    items = spark.createDataFrame([(str(i).zfill(3), n) for i, n in enumerate(names)], "id STRING, norm_name STRING")
+    assert len(alike) >= 40
+    assert {(r.id_a, r.id_b) for r in similar_name_pairs(items).collect()} == alike
+    sets = items.select(F.col("id").alias("node"), trigram_set(F.col("norm_name")).alias("grams")).withColumn("n", F.size("grams")).where("n > 0")
+    assert candidate_names(sets, 9).count() <= 3 * len(alike)
