@@ -18,6 +18,7 @@ compared, block by block, and only the links that connect them are returned.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,8 +42,6 @@ BLOCK = 1 << 18  # cells of a bucket's documents that are compared at once
 DOCUMENT = 256  # a document fills as much of a block as its cells and these, which bounds the number of short ones
 COLUMNS = 1 << 12  # different cells counted by one matrix product
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-SPACES = np.zeros(256, dtype=bool)
-SPACES[[9, 10, 11, 12, 13, 32]] = True
 
 
 def step(k: int) -> np.uint64:
@@ -52,14 +51,24 @@ def step(k: int) -> np.uint64:
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * MULTIPLIER)
 
 
+@functools.lru_cache(maxsize=2)
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the multiplier and of its inverse."""
+    inverse = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
+    return np.cumprod(np.full(n, MULTIPLIER), dtype=np.uint64), np.cumprod(np.full(n, inverse), dtype=np.uint64)
+
+
 def word_hashes(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts laid end to end in ``raw``, and the text each belongs to.
 
@@ -69,12 +78,12 @@ def word_hashes(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     n = len(raw)
     first = np.zeros(n + 1, dtype=bool)
     first[ends] = first[0] = True
-    word = ~SPACES[raw]
+    word = (raw != 32) & (raw - np.uint8(9) > 4)
     starts = np.flatnonzero(word & (first[:-1] | np.concatenate(([True], ~word[:-1]))))
     stops = np.flatnonzero(word & (first[1:] | np.concatenate((~word[1:], [True])))) + 1
-    powers = np.cumprod(np.full(n + 1, MULTIPLIER), dtype=np.uint64)
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(BYTE_VALUES[raw] * powers[:n], dtype=np.uint64)))
-    back = np.cumprod(np.full(n + 1, np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))), dtype=np.uint64)
+    forth, back = powers(max(CHUNK_BYTES, 1 << n.bit_length()))
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(BYTE_VALUES.take(raw) * forth[:n], out=sums[1:])
     hashes = mix((sums[stops] - sums[starts]) * back[starts] + (stops - starts).astype(np.uint64))
     return hashes, np.searchsorted(ends, starts, side="right")
 
@@ -93,17 +102,20 @@ def shingle_cells(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     stop = np.cumsum(count)[owner]
     place = np.arange(len(words))
     head = np.flatnonzero((place + SHINGLE_WORDS <= stop) | (place == stop - count[owner]))
-    total = np.zeros(len(head), dtype=np.uint64)
-    for j in range(SHINGLE_WORDS):
-        at = np.minimum(head + j, len(words) - 1)
-        total += np.where(head + j < stop[head], mix(words[at] + step(j + 1)), np.uint64(0))
-    owner = owner[head]
-    order = np.lexsort((total, owner))
-    total, owner = total[order], owner[order]
-    new = np.concatenate(([True], (total[1:] != total[:-1]) | (owner[1:] != owner[:-1])))
-    place = np.arange(len(total))
-    occurrence = place - np.maximum.accumulate(np.where(new, place, 0))
-    return mix(total + occurrence.astype(np.uint64) * MULTIPLIER), owner
+    total = np.zeros(len(words), dtype=np.uint64)
+    for j in range(min(SHINGLE_WORDS, len(words))):
+        total[:len(words) - j] += np.where(place[j:] < stop[:len(words) - j], mix(words[j:] + step(j + 1)), np.uint64(0))
+    total, owner = total[head], owner[head]
+    # Equal sequences of one text lie side by side in this order.
+    key = mix(total + owner.astype(np.uint64) * MULTIPLIER)
+    order = np.argsort(key)
+    key = key[order]
+    again = np.flatnonzero(key[1:] == key[:-1]) + 1
+    if len(again):
+        run = np.cumsum(np.diff(again, prepend=-1) != 1)
+        first = np.flatnonzero(np.diff(run, prepend=0))
+        total[order[again]] += (np.arange(1, len(again) + 1) - first[run - 1]).astype(np.uint64) * MULTIPLIER
+    return mix(total), owner
 
 
 def dart_signatures(cells: np.ndarray, owner: np.ndarray, texts: int, size: int) -> np.ndarray:
@@ -123,19 +135,23 @@ def dart_signatures(cells: np.ndarray, owner: np.ndarray, texts: int, size: int)
         k = 1
         while len(source):
             width = max(1, THROWS // len(source))
-            seed = mix(source[:, None] + np.arange(k, k + width, dtype=np.uint64) * MULTIPLIER)
-            wait = -np.log(((seed >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / size
-            times = np.cumsum(np.column_stack((time, wait)), axis=1)[:, 1:]
-            on = times < horizon[who][:, None]
+            seed = mix(source + np.arange(k, k + width, dtype=np.uint64)[:, None] * MULTIPLIER)
+            times = -np.log(((seed >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / size
+            times[0] += time
+            for j in range(1, width):
+                times[j] += times[j - 1]
+            on = times < horizon[who]
             dart = mix(seed[on])
-            thrown.append((np.repeat(who, on.sum(1)) * size + (dart % np.uint64(size)).astype(np.int64), times[on], dart))
-            more = on[:, -1]
-            source, who, time = source[more], who[more], times[more, -1]
+            thrown.append((np.broadcast_to(who, on.shape)[on] * size + (dart % np.uint64(size)).astype(np.int64), times[on], dart))
+            more = np.flatnonzero(on[-1])
+            source, who, time = source[more], who[more], times[-1, more]
             k += width
         slot, when, dart = (np.concatenate(x) for x in zip(*thrown, strict=True))
-        order = np.argsort(-when, kind="stable")
+        earliest = np.full(texts * size, np.inf)
+        np.minimum.at(earliest, slot, when)
+        hit = np.flatnonzero(when == earliest[slot])
         found = np.zeros(texts * size, dtype=np.uint64)
-        found[slot[order]] = dart[order] | np.uint64(1)  # the earliest is written last
+        found[slot[hit]] = dart[hit] | np.uint64(1)
         found = found.reshape(texts, size)
         done = open_ & (found != 0).all(1)
         signature[done] = found[done]
@@ -154,7 +170,7 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text_key, bands, cells) from (doc_id, text_key, text)."""
+    """(doc_id, text_key, bands, size, cells) from (doc_id, text_key, text); ``size`` counts the cells."""
     for batch in batches:
         raws = [t.as_buffer() for t in batch.column(2)]
         start = 0
@@ -174,8 +190,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(start, n), batch.column(1).slice(start, n),
                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BANDS, pa.int32()), pa.array(keys.ravel())),
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(small))],
-                names=["doc_id", "text_key", "bands", "cells"])
+                pa.array(counts, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(small))],
+                names=["doc_id", "text_key", "bands", "size", "cells"])
             start = stop
 
 
@@ -224,7 +240,7 @@ def connecting_links(unit: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"a": node[found], "b": node[root[found]]})
 
 
-def _links_within_buckets(members: DataFrame, ends: DataFrame, groups: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
+def _links_within_buckets(met: DataFrame, groups: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
     """Links between members of a bucket that are in different groups, other than its smallest and largest member.
 
     The documents of a bucket are dealt to blocks, those of a large group to
@@ -232,7 +248,7 @@ def _links_within_buckets(members: DataFrame, ends: DataFrame, groups: DataFrame
     """
     bucket = ["band", "key"]
     inner = materialize(
-        members.join(ends.where("n > 3").select(*bucket, "low", "high"), bucket).where("node <> low AND node <> high")
+        met.where("n > 3 AND node <> low AND node <> high")
         .join(groups, "node", "left").select("node", *bucket, "weight", F.coalesce("component", "node").alias("group")), "buckets")
     blocks = (inner.groupBy(*bucket, "group").agg(F.sum("weight").alias("weight"))
               .groupBy(*bucket, F.when(F.col("weight") >= BLOCK, F.col("group")).otherwise(-1).alias("owner"))
@@ -266,27 +282,29 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = MIN_SIMILARITY) ->
         raise ValueError(f"threshold must be at least {MIN_SIMILARITY}, not {threshold}")
     texts = docs.select("doc_id", F.md5("text").alias("text_key"), F.col("text").cast("string")).where("text IS NOT NULL")
     rows = materialize(
-        texts.mapInArrow(_sketches, "doc_id BIGINT, text_key STRING, bands ARRAY<BIGINT>, cells ARRAY<INT>")
-        .where(F.size("cells") > 0).withColumn("row", F.monotonically_increasing_id()), "sketches")
+        texts.mapInArrow(_sketches, "doc_id BIGINT, text_key STRING, bands ARRAY<BIGINT>, size INT, cells ARRAY<INT>")
+        .where("size > 0").withColumn("row", F.monotonically_increasing_id()), "sketches")
     nodes = materialize(rows.groupBy("text_key").agg(F.min("row").alias("node")), "texts")
-    sketches = rows.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "left_semi")
+    sketches = rows.withColumnRenamed("row", "node")
 
-    members = materialize(sketches.select(
-        "node", (F.size("cells") + DOCUMENT).alias("weight"), F.posexplode("bands").alias("band", "key")), "bands")
+    members = materialize(sketches.select("node", "size", "bands").join(nodes.select("node"), "node", "left_semi").select(
+        "node", (F.col("size") + DOCUMENT).alias("weight"), F.posexplode("bands").alias("band", "key")), "bands")
     ends = (members.groupBy("band", "key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("n"))
             .where("low < high"))
-    met = members.join(ends, ["band", "key"])
+    # Most texts meet no other, so that all later steps read much less than the sketches.
+    met = materialize(members.join(ends, ["band", "key"]), "met")
+    cells = materialize(sketches.select("node", "cells").join(met.select("node").distinct(), "node", "left_semi"), "cells")
     pairs = materialize(
         met.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
-    first = materialize(_similar(pairs.groupBy("a").agg(F.min("b").alias("b")), sketches, threshold), "links")
+    first = materialize(_similar(pairs.groupBy("a").agg(F.min("b").alias("b")), cells, threshold), "links")
     reached = materialize(connected_components(first), "groups")
     group = lambda side: reached.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
     apart = (pairs.join(group("a"), "a", "left").join(group("b"), "b", "left")
              .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-    links = first.union(materialize(_similar(apart, sketches, threshold), "links"))
+    links = first.union(materialize(_similar(apart, cells, threshold), "links"))
     reached = materialize(connected_components(links), "groups")
-    rest = materialize(_links_within_buckets(members, ends, reached, sketches, threshold), "links")
+    rest = materialize(_links_within_buckets(met, reached, cells, threshold), "links")
     if not rest.isEmpty():
         reached = connected_components(links.union(rest))
     groups = materialize(

@@ -94,6 +94,17 @@ def test_near_duplicates_within_a_family_with_a_shared_template(spark):
     assert [found[i] for i in range(len(texts))] == groups_of(len(texts), links)
 
 
+def test_texts_that_meet_no_other_are_left_out_of_comparisons(spark, monkeypatch):
+    compared = []
+    similar = near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda pairs, cells, threshold: compared.append(cells.count()) or similar(pairs, cells, threshold))
+    texts = [" ".join(f"w{i}_{j}" for j in range(60)) for i in range(30)]
+    texts.append(texts[0] + " end")
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING"))
+    assert {r.doc_id: r.group_id for r in found.collect()} == {i: i % 30 for i in range(31)}
+    assert compared == [2, 2]
+
+
 def test_thresholds_that_would_miss_pairs_are_refused(spark):
     with pytest.raises(ValueError, match="at least 0.8"):
         near_duplicates.near_duplicate_groups(spark.createDataFrame([(1, "a b")], "doc_id BIGINT, text STRING"), 0.6)
