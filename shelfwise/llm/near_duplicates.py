@@ -269,6 +269,19 @@ def _links_within_buckets(met: DataFrame, groups: DataFrame, cells: DataFrame, t
             .groupBy(*bucket, "low", "high").applyInArrow(lambda unit: connecting_links(unit, threshold), "a BIGINT, b BIGINT"))
 
 
+def rows_of_nodes(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``node`` is among ``nodes``.
+
+    Rows can be wide, so they stay where they are: every task gets the nodes as
+    one bit for each row number, in portions of 2^15.
+    """
+    bits = (nodes.select(F.shiftright("node", 15).alias("portion"), (F.col("node") % (1 << 15)).alias("place"))
+            .repartition("portion").groupBy("portion").agg(F.bitmap_construct_agg("place").alias("bits")))
+    place = F.col("node") % (1 << 15)
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(bits), (F.shiftright("node", 15) == F.col("portion")) & (F.getbit(byte, (place % 8).cast("int")) == 1), "left_semi")
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """(doc_id, text_key, group_id, kept) for each document with at least one word.
 
@@ -287,13 +300,13 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = MIN_SIMILARITY) ->
     nodes = materialize(rows.groupBy("text_key").agg(F.min("row").alias("node")), "texts")
     sketches = rows.withColumnRenamed("row", "node")
 
-    members = materialize(sketches.select("node", "size", "bands").join(nodes.select("node"), "node", "left_semi").select(
+    members = materialize(rows_of_nodes(sketches.select("node", "size", "bands"), nodes).select(
         "node", (F.col("size") + DOCUMENT).alias("weight"), F.posexplode("bands").alias("band", "key")), "bands")
     ends = (members.groupBy("band", "key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("n"))
             .where("low < high"))
     # Most texts meet no other, so that all later steps read much less than the sketches.
     met = materialize(members.join(ends, ["band", "key"]), "met")
-    cells = materialize(sketches.select("node", "cells").join(met.select("node").distinct(), "node", "left_semi"), "cells")
+    cells = materialize(rows_of_nodes(sketches.select("node", "cells"), met), "cells")
     pairs = materialize(
         met.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")

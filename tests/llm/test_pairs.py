@@ -105,6 +105,31 @@ def test_texts_that_meet_no_other_are_left_out_of_comparisons(spark, monkeypatch
     assert compared == [2, 2]
 
 
+def test_sketches_are_not_shuffled_to_find_those_needed(spark, monkeypatch):
+    plans = {}
+    write = near_duplicates.materialize
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, label)
+
+    monkeypatch.setattr(near_duplicates, "materialize", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near_duplicates.near_duplicate_groups(spark.createDataFrame([(1, "a b"), (2, "a b c"), (3, "a b")], "doc_id BIGINT, text STRING"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(node" not in plans["bands"] + plans["cells"]
+
+
+def test_rows_of_nodes_equal_a_semi_join(spark):
+    rows = spark.range(100_000).selectExpr("id + (id % 3 << 33) AS node")
+    nodes = rows.where("node % 7 = 2 OR node % 32768 IN (0, 32767)")
+    found = near_duplicates.rows_of_nodes(rows, nodes.union(nodes))
+    assert sorted(r.node for r in found.collect()) == sorted(r.node for r in nodes.collect())
+
+
 def test_thresholds_that_would_miss_pairs_are_refused(spark):
     with pytest.raises(ValueError, match="at least 0.8"):
         near_duplicates.near_duplicate_groups(spark.createDataFrame([(1, "a b")], "doc_id BIGINT, text STRING"), 0.6)
