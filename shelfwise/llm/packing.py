@@ -29,6 +29,7 @@ from shelfwise.sources.tables import read_table
 CAPACITY = 2048
 END_ID = 1  # closes every document
 SMALLEST_CUT = 16  # the shortest regular piece is this part of a sequence
+PORTION = 500  # texts that are tokenized at once
 BUCKETS = 64  # for up to a million pieces; grows with their number
 
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,35 +64,38 @@ def cut_lengths(total: int, capacity: int = CAPACITY) -> list[int]:
     return pieces + [rest] * (rest > 0)
 
 
+def cut_texts(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, keep_ids: bool) -> Iterator[pa.RecordBatch]:
+    """The pieces of (doc_id, text) rows, ``PORTION`` texts at a time, so that few ids are held at once."""
+    encoding = load_tokenizer(tokenizer)
+    special = encoding.special_tokens_set
+    for batch in (b.slice(at, PORTION) for b in batches for at in range(0, b.num_rows, PORTION)):
+        owner, rows, ids_of = [], [], []
+        for i, text in enumerate(batch.column(1).to_pylist()):
+            ids = np.append(encoding.encode_to_numpy(text or "", allowed_special=special), END_ID).astype("<u4")
+            start = 0
+            for n in cut_lengths(len(ids), capacity):
+                part = ids[start:start + n]
+                owner.append(i)
+                rows.append((start, n, zlib.crc32(part.tobytes()), len(ids)))
+                if keep_ids:
+                    ids_of.append(part.astype(np.int32))
+                start += n
+        columns = np.array(rows, dtype=np.int64).reshape(-1, 4).T
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(owner, pa.int64())), *map(pa.array, columns)]
+            + ([pa.array(ids_of, pa.list_(pa.int32()))] if keep_ids else []),
+            names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * keep_ids)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
     """(doc_id, start, length, ids_crc32, doc_tokens[, ids]) of all pieces of all documents.
 
     A null text counts as empty; an empty text has the closing id alone.
     """
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_tokenizer(tokenizer)
-        special = encoding.special_tokens_set
-        for batch in batches:
-            owner, rows, ids_of = [], [], []
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special=special), END_ID).astype("<u4")
-                start = 0
-                for n in cut_lengths(len(ids), capacity):
-                    part = ids[start:start + n]
-                    owner.append(i)
-                    rows.append((start, n, zlib.crc32(part.tobytes()), len(ids)))
-                    if keep_ids:
-                        ids_of.append(part.astype(np.int32))
-                    start += n
-            columns = np.array(rows, dtype=np.int64).reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner, pa.int64())), *map(pa.array, columns)]
-                + ([pa.array(ids_of, pa.list_(pa.int32()))] if keep_ids else []),
-                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * keep_ids)
-
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        pieces, "doc_id BIGINT, start BIGINT, length BIGINT, ids_crc32 BIGINT, doc_tokens BIGINT" + ", ids ARRAY<INT>" * keep_ids)
+        lambda batches: cut_texts(batches, tokenizer, capacity, keep_ids),
+        "doc_id BIGINT, start BIGINT, length BIGINT, ids_crc32 BIGINT, doc_tokens BIGINT" + ", ids ARRAY<INT>" * keep_ids)
 
 
 def fit_longest_first(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -33,6 +33,7 @@ MAX_TRAINING_DOCS = 20_000
 MAX_TERMS = 300
 MIN_TERM_DOCS = 4
 MIN_CHI_SQUARE = 30.0
+PORTION = 500_000  # characters of training texts whose traits are held at once
 KNOWN_LENGTH = 64  # longer words are restored each time that they occur
 TERM_COST = 9.0  # negative log probability that the next of several spread words is a certain known one
 STEMS = range(3, 8)  # lengths of word beginnings; inflected insults share them
@@ -303,6 +304,15 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def training_rows(batches: Iterator[pd.DataFrame], costs: np.ndarray) -> Iterator[pd.DataFrame]:
+    """(doc_id, copy_key, toxic, traits) of labelled texts, in portions, since traits take many times the memory of their texts."""
+    restorer = Restorer(costs)
+    for batch in batches:
+        for _, part in batch.groupby(batch["text"].str.len().cumsum() // PORTION):
+            yield pd.DataFrame({"doc_id": part["doc_id"], "copy_key": [copy_key(t) for t in part["text"]], "toxic": part["toxic"],
+                                "traits": [sorted({x for w in restorer.words(t) for x in traits(w)}) for t in part["text"]]})
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> ToxicityModel:
     """Fit the character model on all of ``docs`` and the word weights on labelled ones.
 
@@ -318,16 +328,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAININ
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs))
 
-    def restored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        restorer = Restorer(costs)
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "copy_key": [copy_key(t) for t in batch["text"]], "toxic": batch["toxic"],
-                                "traits": [sorted({x for w in restorer.words(t) for x in traits(w)}) for t in batch["text"]]})
-
     rows = materialize(
         docs.select("doc_id", F.col("text").cast("string")).where("text IS NOT NULL")
         .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
-        .mapInPandas(restored, "doc_id BIGINT, copy_key BIGINT, toxic INT, traits ARRAY<STRING>")
+        .mapInPandas(lambda batches: training_rows(batches, costs), "doc_id BIGINT, copy_key BIGINT, toxic INT, traits ARRAY<STRING>")
         .groupBy("copy_key", "toxic").agg(F.min(F.struct("doc_id", "traits")).getField("traits").alias("traits")), "toxicity-training")
     total = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
     n, toxic = total.n, total.toxic or 0

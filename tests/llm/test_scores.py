@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,16 @@ def test_decoding_finds_the_likeliest_of_all_readings(model):
         assert cost(restorer.decode(written)) == pytest.approx(min(cost("".join(way)) for way in itertools.product(*ways)))
 
 
+def test_training_holds_the_traits_of_few_texts_at_once():
+    names = [f"text{a}{b}" for a in "abcde" for b in "fghijkl"]
+    batch = pd.DataFrame({"doc_id": range(35), "text": [f"{x} ".ljust(toxicity.PORTION // 10) for x in names], "toxic": 0})
+    costs = np.ones((toxicity.ALPHABET,) * 3)
+    parts = list(toxicity.training_rows(iter([batch, batch[:0]]), costs))
+    assert max(map(len, parts)) <= 10
+    rows = pd.concat(parts)
+    assert list(rows.doc_id) == list(range(35)) and all(x in t for x, t in zip(names, rows.traits, strict=True))
+
+
 def test_nothing_is_dropped_where_labels_tell_nothing(spark):
     docs = spark.createDataFrame([(i, f"text {i}", "own") for i in range(9)], ODD)
     for labels in ([], [(i, 1) for i in range(9)]):

@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import EqualTo
@@ -132,6 +133,16 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert mixing.mixed_documents(docs).columns == docs.columns and mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_tokenizing_holds_the_ids_of_few_texts_at_once():
+    n = 2 * packing.PORTION + 1
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(n)), "text": [f"text {i}" for i in range(n)]})
+    parts = list(packing.cut_texts(iter([batch, batch[:0]]), packing.default_tokenizer(), packing.CAPACITY, keep_ids=True))
+    assert max(len(set(p["doc_id"].to_pylist())) for p in parts) <= packing.PORTION
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    ids = {i: part for p in parts for i, part in zip(p["doc_id"].to_pylist(), p["ids"].to_pylist(), strict=True)}
+    assert {i: tokenizer.decode(part[:-1]) for i, part in ids.items()} == {i: f"text {i}" for i in range(n)}
+
+
 def test_packing_is_an_exact_round_trip(spark):
     texts = ["", None, "a b c", "é <|endoftext|> ß", "lorem ipsum " * 3000] + [f"text {i} " * (i % 200) for i in range(600)]
     docs = spark.createDataFrame([(i, t, "s", "1") for i, t in enumerate(texts)], DOCS)
